@@ -50,15 +50,16 @@ def means_from_totals(totals: DataFrame, keys, measures=MEASURES, with_count=Fal
 # totals with unbounded integers and rounds sum / n once, works on a small,
 # bounded group.
 
-_TWO = F.lit(2.0)
+def _two():
+    return F.lit(2.0)
 
 
 def _exponent(x):
     a = F.abs(x)
     guess = F.floor(F.log2(a)).cast("int")
     return (
-        F.when(a >= F.pow(_TWO, guess + 1), guess + 1)
-        .when(a < F.pow(_TWO, guess), guess - 1)
+        F.when(a >= F.pow(_two(), guess + 1), guess + 1)
+        .when(a < F.pow(_two(), guess), guess - 1)
         .otherwise(guess)
     )
 
@@ -73,7 +74,7 @@ def _decompose(x):
     scale = F.lit(52) - e
     half = F.floor(scale / 2).cast("int")
     # Two multiplications by powers of two are exact and never overflow.
-    m = x * F.pow(_TWO, half) * F.pow(_TWO, scale - half)
+    m = x * F.pow(_two(), half) * F.pow(_two(), scale - half)
     return m.cast("long").cast("decimal(38,0)"), e
 
 

@@ -26,6 +26,15 @@ def require_checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path below the shared checkpoint folder."""
-    root = require_checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path below the shared checkpoint folder.
+
+    On a local master with no checkpoint folder configured (a single machine,
+    so every task sees the same disk) a new local temporary folder is used."""
+    root = checkpoint_root(spark)
+    if root is None and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="chartwise-")
+    if root is None:
+        root = require_checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
