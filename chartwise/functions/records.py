@@ -16,19 +16,26 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)(?=,|\z)'
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """Text of one raw field: outer quotes removed and '""' turned into '"'."""
     inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_raw(line: Column) -> Column:
+    """struct<raw: array<string>, ok: boolean>: the fields as they stand in
+    the line (quotes kept), NULL when the line is not one valid record."""
+    raw = F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(
+        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    )
+    ok = F.concat_ws(",", raw) == line
+    return F.struct(F.when(ok, raw).alias("raw"), ok.alias("ok"))
+
+
 def split_record(line: Column) -> Column:
     """struct<fields: array<string>, ok: boolean> for one line.
 
     fields is NULL when ok is false; an empty line is one empty field.
     """
-    raw = F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    )
-    ok = F.concat_ws(",", raw) == line
-    fields = F.when(ok, F.transform(raw, _unquote))
-    return F.struct(fields.alias("fields"), ok.alias("ok"))
+    parts = split_raw(line)
+    return F.struct(F.transform(parts["raw"], unquote).alias("fields"), parts["ok"].alias("ok"))

@@ -9,8 +9,13 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 
 def trim_control(col: Column) -> Column:
-    """Strip U+0000..U+0020 from both ends of a string column."""
-    return F.btrim(col, F.lit(CONTROL_AND_SPACE))
+    """Strip U+0000..U+0020 from both ends of a string column.
+
+    A one-character string compares <= ' ' exactly when it is U+0000..U+0020
+    (or empty), so the costly set-trim only runs on text that needs it."""
+    edge = F.lit(" ")
+    needs = (F.substring(col, 1, 1) <= edge) | (F.substring(col, -1, 1) <= edge)
+    return F.when(needs, F.btrim(col, F.lit(CONTROL_AND_SPACE))).otherwise(col)
 
 
 def remove_quotes(col: Column) -> Column:

@@ -20,8 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwise.functions.numbers import is_number, parse_number
-from chartwise.functions.records import split_record
+from chartwise.functions.numbers import parse_number
+from chartwise.functions.records import split_raw, split_record, unquote
 from chartwise.functions.text import drop_final_cr, trim_control
 from chartwise.schema import COUNTRY_FIELD, DATE_FIELD, MEASURE_FIELDS, MEASURES, MIN_FIELDS
 
@@ -40,52 +40,74 @@ def header_matches(value, header: str | None):
     return F.coalesce(trim_control(value) == trim_control(F.lit(header)), F.lit(False))
 
 
+def freeze(df: DataFrame, cols) -> DataFrame:
+    """Pass computed columns through a generator so later filters on them
+    stay above it.  Catalyst pushes a filter below a projection by copying
+    the projected expressions into it, which would parse every line twice;
+    it cannot push a filter below a generator's output.  The columns are
+    computed in the projection underneath, where whole-stage codegen shares
+    common subexpressions, and the generator only forwards them."""
+    cols = list(cols)
+    rest = [c for c in df.columns if c not in cols]
+    return df.select(*rest, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add fields (array<string>, NULL if not ok), n_fields and ok."""
     rec = split_record(drop_final_cr(F.col("value")))
-    return lines.withColumn("_rec", rec).select(
-        *[c for c in lines.columns],
-        F.col("_rec.fields").alias("fields"),
-        F.when(F.col("_rec.ok"), F.size("_rec.fields")).cast("int").alias("n_fields"),
-        F.col("_rec.ok").alias("ok"),
+    parsed = lines.select(*lines.columns, rec["fields"].alias("fields"), rec["ok"].alias("ok")).select(
+        *lines.columns,
+        "fields",
+        F.when(F.col("ok"), F.size("fields")).cast("int").alias("n_fields"),
+        "ok",
     )
+    return freeze(parsed, ["fields", "n_fields", "ok"])
 
 
 def _field(i: int):
-    return F.get(F.col("fields"), i)
+    return unquote(F.get(F.col("raw"), i))
 
 
 def classify_lines(lines: DataFrame, header: str | None) -> DataFrame:
     """Add is_header, reason (NULL for good and header lines), country,
-    snapshot_date and the five measures as doubles (NULL unless good)."""
-    parsed = parse_lines(lines).withColumn("is_header", header_matches(F.col("value"), header))
-    numbers_ok = reduce(
-        lambda a, b: a & b,
-        [is_number(_field(MEASURE_FIELDS[m]), strip_quotes=True) for m in MEASURES],
+    snapshot_date, track_id, name, artists and the five measures as doubles
+    (these NULL unless the line is good).
+
+    The line is split once and each measure parsed once; the reason and the
+    good-line columns are then cheap tests on those results."""
+    rec = split_raw(drop_final_cr(F.col("value")))
+    split = lines.select(*lines.columns, rec["raw"].alias("raw"), rec["ok"].alias("ok"))
+    values = split.select(
+        *lines.columns,
+        "ok",
+        F.when(F.col("ok"), F.size("raw")).cast("int").alias("n_fields"),
+        header_matches(F.col("value"), header).alias("is_header"),
+        trim_control(_field(COUNTRY_FIELD)).alias("_country"),
+        trim_control(_field(DATE_FIELD)).alias("_snapshot_date"),
+        _field(0).alias("_track_id"),
+        _field(1).alias("_name"),
+        _field(2).alias("_artists"),
+        *[parse_number(_field(MEASURE_FIELDS[m]), strip_quotes=True).alias(f"_{m}") for m in MEASURES],
     )
+    computed = [c for c in values.columns if c not in lines.columns]
+    values = freeze(values, computed)
+    numbers_ok = reduce(lambda a, b: a & b, [F.col(f"_{m}").isNotNull() for m in MEASURES])
     reason = (
         F.when(F.col("is_header"), F.lit(None).cast("string"))
         .when(~F.col("ok"), F.lit("open_quote"))
         .when(F.col("n_fields") < MIN_FIELDS, F.lit("few_fields"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    good = ~F.col("is_header") & F.col("_reason").isNull()
-    return (
-        parsed.withColumn("_reason", reason)
-        .select(
-            *lines.columns,
-            "is_header",
-            F.col("_reason").alias("reason"),
-            F.when(good, trim_control(_field(COUNTRY_FIELD))).alias("country"),
-            F.when(good, trim_control(_field(DATE_FIELD))).alias("snapshot_date"),
-            F.when(good, _field(0)).alias("track_id"),
-            F.when(good, _field(1)).alias("name"),
-            F.when(good, _field(2)).alias("artists"),
-            *[
-                F.when(good, parse_number(_field(MEASURE_FIELDS[m]), strip_quotes=True)).alias(m)
-                for m in MEASURES
-            ],
-        )
+    good = ~F.col("is_header") & F.col("ok") & (F.col("n_fields") >= MIN_FIELDS) & numbers_ok
+    return values.select(
+        *lines.columns,
+        "is_header",
+        reason.alias("reason"),
+        *[
+            F.when(good, F.col(f"_{c}")).alias(c)
+            for c in ("country", "snapshot_date", "track_id", "name", "artists")
+        ],
+        *[F.when(good, F.col(f"_{m}")).alias(m) for m in MEASURES],
     )
 
 

@@ -49,13 +49,25 @@ def keep_numeric_rows(rows: DataFrame, strip_quotes: bool = False) -> DataFrame:
     return rows.filter(measures_are_numbers(strip_quotes))
 
 
+def with_parsed_measures(rows: DataFrame, keep=(), strip_quotes: bool = False) -> DataFrame:
+    """Columns `keep` plus the five measures parsed once each (NULL when not
+    a number).  The parse runs inside a generator, so a later filter on the
+    parsed values is not pushed below it and the parse is not repeated."""
+    from chartwise.operators.lines import freeze
+
+    return freeze(rows.select(*keep, *parsed_measures(strip_quotes)), list(MEASURES))
+
+
+def parsed_all_numbers() -> Column:
+    return reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in MEASURES])
+
+
 def kept_records(rows: DataFrame, extra=()) -> DataFrame:
     """Rows the flagship profile uses: usable raw key and five numeric
-    measures.  Returns country, any extra columns, and the parsed measures."""
-    country = F.col("country")
-    return rows.filter(key_is_usable(country) & measures_are_numbers()).select(
-        "country", *extra, *parsed_measures()
-    )
+    measures.  Returns country, any extra columns, and the parsed measures.
+    The key test reaches the parquet scan as a pushed filter."""
+    usable = rows.filter(key_is_usable(F.col("country")))
+    return with_parsed_measures(usable, ["country", *extra]).filter(parsed_all_numbers())
 
 
 def quarantined_records(rows: DataFrame) -> DataFrame:

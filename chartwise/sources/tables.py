@@ -7,10 +7,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, keys=()) -> DataFrame:
+    """Round-robin the rows over all cores when the input arrives in fewer
+    splits than the cluster has cores (a small file with one row group).
+
+    Parsing text is CPU-bound, so a small table should not be parsed by one
+    task.  Large inputs already arrive in many splits and are returned as they
+    are, so at scale this adds no shuffle.  Catalyst still prunes columns and
+    pushes filters below the repartition, into the scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing a unique key is balanced and needs no sort; without one,
+    # round-robin is skew-free whatever the duplicates.
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read one table (`chart_rows`, `chart_lines`, `markets`, ...) lazily.
 
     Parquet scans are vectorised and prune columns and push filters, so later
-    projections decide what is actually read.
-    """
-    return spark.read.parquet(table_path(tables_dir, name))
+    projections decide what is actually read."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    # Raw export lines are regex-parsed per line, which is worth spreading;
+    # parsed records need only light per-field tests and are read as they are.
+    if spread_small and name == "chart_lines":
+        return spread(df, ["file_name", "line_no"])
+    return df
