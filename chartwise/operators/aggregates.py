@@ -139,9 +139,11 @@ def exact_group_means(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
         )
     )
     key_fields = [f for f in df.schema.fields if f.name in keys]
+    # Means travel back as their shortest round-trip text: Arrow would turn a
+    # pandas NaN into NULL, and Spark's cast reads the text back exactly.
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField(f"avg_{m}", T.DoubleType(), True) for m in measures]
+        + [T.StructField(f"avg_{m}", T.StringType(), True) for m in measures]
     )
 
     # Ship this module's helpers with the task, so executors need not have
@@ -153,7 +155,10 @@ def exact_group_means(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         row = {k: pdf[k].iloc[0] for k in keys}
         for m in measures:
-            row[f"avg_{m}"] = _rounded_mean(pdf[pdf["measure"] == m])
+            mean = _rounded_mean(pdf[pdf["measure"] == m])
+            row[f"avg_{m}"] = None if mean is None else repr(mean)
         return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
 
-    return parts.groupBy(*keys).applyInPandas(combine, out_schema)
+    return parts.groupBy(*keys).applyInPandas(combine, out_schema).select(
+        *keys, *[F.col(f"avg_{m}").cast("double").alias(f"avg_{m}") for m in measures]
+    )
