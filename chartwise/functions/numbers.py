@@ -42,3 +42,14 @@ def parse_integer(col: Column) -> Column:
     """An int when the trimmed text is an optional sign and digits, else NULL."""
     text = trim_control(col)
     return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("int"))
+
+
+def require_number(col: Column, strip_quotes: bool = False, what: str = "value") -> Column:
+    """Like parse_number, but the query fails on text that is not a number.
+
+    The check runs inside the tasks (raise_error), so it costs no extra pass;
+    Spark evaluates it only for rows that reach the projection using it."""
+    return F.coalesce(
+        parse_number(col, strip_quotes),
+        F.raise_error(F.concat(F.lit(f"not a number in {what}: "), F.coalesce(col, F.lit("NULL")))),
+    )

@@ -21,8 +21,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _file_stats(lines: DataFrame, file_col: str, line_col: str) -> DataFrame:
-    return lines.groupBy(file_col).agg(
+def union_lines(*inputs: DataFrame) -> DataFrame:
+    """UNION ALL that keeps input order: each input is tagged with its
+    position (source 0, 1, ...), so ordering by (source, file, line) puts all
+    of the first input before the second.  Duplicates and headers stay."""
+    tagged = [df.withColumn("source", F.lit(i).cast("int")) for i, df in enumerate(inputs)]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def _file_stats(lines: DataFrame, file_col, line_col: str) -> DataFrame:
+    return lines.groupBy(*file_col).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(line_col).alias("_lo"),
         F.max(line_col).alias("_hi"),
@@ -30,9 +41,13 @@ def _file_stats(lines: DataFrame, file_col: str, line_col: str) -> DataFrame:
 
 
 def with_row_index(
-    lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no"
+    lines: DataFrame, file_col="file_name", line_col: str = "line_no"
 ) -> tuple[DataFrame, int]:
-    """(lines with row_index, number of rows).  Triggers one small job."""
+    """(lines with row_index, number of rows).  Triggers one small job.
+
+    `file_col` may be a list of columns identifying a file in order, e.g.
+    ["source", "file_name"] for the output of union_lines."""
+    file_col = [file_col] if isinstance(file_col, str) else list(file_col)
     stats = _file_stats(lines, file_col, line_col)
     summary = stats.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
@@ -42,9 +57,9 @@ def with_row_index(
     ).first()
     n_rows, dense = int(summary["n"]), bool(summary["dense"])
     if dense:
-        earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.orderBy(*file_col).rowsBetween(Window.unboundedPreceding, -1)
         offsets = stats.select(
-            file_col, "_lo", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+            *file_col, "_lo", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
         )
         indexed = lines.join(offsets, file_col).select(
             *lines.columns,
@@ -56,13 +71,13 @@ def with_row_index(
     return _indexed_by_buckets(lines, file_col, line_col, width), n_rows
 
 
-def _indexed_by_buckets(lines: DataFrame, file_col: str, line_col: str, width: int) -> DataFrame:
+def _indexed_by_buckets(lines: DataFrame, file_col, line_col: str, width: int) -> DataFrame:
     keyed = lines.withColumn("_b", F.floor(F.col(line_col) / F.lit(width)))
-    counts = keyed.groupBy(file_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(file_col, "_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(file_col, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(file_col, "_b").orderBy(line_col)
-    return keyed.join(offsets, [file_col, "_b"]).select(
+    counts = keyed.groupBy(*file_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(*file_col, "_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*file_col, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*file_col, "_b").orderBy(line_col)
+    return keyed.join(offsets, [*file_col, "_b"]).select(
         *lines.columns,
         (F.col("_offset") + F.row_number().over(inside) - F.lit(1)).alias("row_index"),
     )

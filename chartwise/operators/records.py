@@ -12,6 +12,13 @@ from chartwise.functions.text import trim_control
 from chartwise.schema import HEADER_KEY_WORD, MEASURE_COLUMNS, MEASURES
 
 
+def project_positions(df: DataFrame, positions: dict) -> DataFrame:
+    """Pick columns by position (from 0) and name them, e.g.
+    {"country": 6, "duration": 10}; for CSV data read without a header."""
+    cols = df.columns
+    return df.select(*[F.col(cols[i]).alias(name) for name, i in positions.items()])
+
+
 def key_is_usable(country: Column) -> Column:
     """The record rule's key test: not NULL, not empty, not a header word in
     any letter case.  The key is not trimmed, so ' ' passes."""

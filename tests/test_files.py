@@ -103,3 +103,45 @@ def test_shard_roundtrip_detects_changes(spark, workdir):
     changed = lines.withColumn("value", lines.value.substr(1, 1))
     bad = files.shard_roundtrip(spark, changed, out).collect()[0]
     assert bad.ok is False and bad.n_mismatch == 10
+
+
+def test_union_lines_keeps_input_order_and_shards(spark, workdir):
+    from chartwise.operators.ordering import union_lines, with_row_index
+    from chartwise.operators.sharding import assign_shards
+
+    # Made-up inputs: A and B each start with a header line, as two exports do.
+    a = spark.createDataFrame([("x.csv", i + 1, v) for i, v in enumerate(["h", "a1", "a2", "a3", "a4"])],
+                              "file_name string, line_no bigint, value string")
+    b = spark.createDataFrame([("x.csv", i + 1, v) for i, v in enumerate(["h", "b1", "b2", "b3", "b4"])],
+                              "file_name string, line_no bigint, value string")
+    merged, n = with_row_index(union_lines(a, b), ["source", "file_name"])
+    last = assign_shards(merged, n, 4, "last").orderBy("row_index").collect()
+    assert [(r.shard, r.value) for r in last] == [
+        (1, "h"), (1, "a1"), (2, "a2"), (2, "a3"), (3, "a4"), (3, "h"),
+        (4, "b1"), (4, "b2"), (4, "b3"), (4, "b4")]
+    drop = assign_shards(merged, n, 4, "drop").orderBy("row_index").collect()
+    assert [(r.shard, r.value) for r in drop] == [
+        (1, "h"), (1, "a1"), (2, "a2"), (2, "a3"), (3, "a4"), (3, "h"), (4, "b1"), (4, "b2")]
+    for rows in (0, 3, 8):
+        small = spark.createDataFrame([("f", i + 1, str(i)) for i in range(rows)],
+                                      "file_name string, line_no bigint, value string")
+        idx, n = with_row_index(small)
+        shards = [r.shard for r in assign_shards(idx, n).orderBy("row_index").collect()]
+        assert shards == ([4] * rows if rows < 4 else [1, 1, 2, 2, 3, 3, 4, 4])
+
+
+def test_project_positions_and_required_numbers(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from chartwise.functions.numbers import require_number
+    from chartwise.operators.records import project_positions
+    from chartwise.sources.text_files import first_file_line
+
+    df = spark.createDataFrame([("a", "1.5", "x"), ("b", " 2 ", "y")], "c0 string, c1 string, c2 string")
+    got = project_positions(df, {"key": 0, "v": 1}).select("key", require_number(F.col("v")).alias("v"))
+    assert [tuple(r) for r in got.collect()] == [("a", 1.5), ("b", 2.0)]
+    bad = spark.createDataFrame([("a", "abc")], "key string, v string")
+    with pytest.raises(Exception, match="not a number"):
+        bad.select(require_number(F.col("v"), what="v")).collect()
+    write(workdir, "e.csv", ["first line", "second"])
+    assert first_file_line(spark, os.path.join(workdir, "e.csv")).collect()[0].value == "first line"
