@@ -43,9 +43,11 @@ def means_from_totals(totals: DataFrame, keys, measures=MEASURES, with_count=Fal
 
 # --- exact means -----------------------------------------------------------
 #
-# A double is m * 2^(e - 52) with an integer |m| < 2^53.  Summing the m of a
-# key per exponent e in DECIMAL(38,0) is exact and order-free, and it is an
-# ordinary partial + final hash aggregation.  Per key there are at most 2,098
+# A double is m * 2^(e - 52) with an integer |m| < 2^53.  m is split into
+# three limbs, m = a * 2^36 + b * 2^18 + c (a signed, b and c in [0, 2^18)),
+# and each limb is summed per key and exponent as a plain long: exact for up
+# to 2^45 values per bucket (Spark's ANSI mode raises rather than wraps
+# beyond that), order-free, and an ordinary partial + final hash aggregation.  Per key there are at most 2,098
 # exponents per measure, so the last step, which adds the few per-exponent
 # totals with unbounded integers and rounds sum / n once, works on a small,
 # bounded group.
@@ -68,14 +70,17 @@ def _finite_nonzero(x):
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (x != F.lit(0.0))
 
 
-def _decompose(x):
-    """(mantissa as DECIMAL(38,0), binary exponent) of a finite non-zero double."""
-    e = F.greatest(_exponent(x), F.lit(-1022))
+def _exponent_bounded(x):
+    """Binary exponent of a finite non-zero double, at least -1022."""
+    return F.greatest(_exponent(x), F.lit(-1022))
+
+
+def _mantissa(x, e):
+    """Integer mantissa m (|m| < 2^53) with x = m * 2^(e - 52), as a long."""
     scale = F.lit(52) - e
     half = F.floor(scale / 2).cast("int")
     # Two multiplications by powers of two are exact and never overflow.
-    m = x * F.pow(_two(), half) * F.pow(_two(), scale - half)
-    return m.cast("long").cast("decimal(38,0)"), e
+    return (x * F.pow(_two(), half) * F.pow(_two(), scale - half)).cast("long")
 
 
 def _rounded_mean(parts: pd.DataFrame) -> float:
@@ -93,8 +98,9 @@ def _rounded_mean(parts: pd.DataFrame) -> float:
         return 0.0
     base = int(finite["e"].min())
     total = 0
-    for s, e in zip(finite["s"], finite["e"]):
-        total += int(s) << (int(e) - base)
+    for a, b, c, e in zip(finite["sa"], finite["sb"], finite["sc"], finite["e"]):
+        s = (int(a) << 36) + (int(b) << 18) + int(c)
+        total += s << (int(e) - base)
     # Exact value is total * 2^(base - 52) / n; Fraction -> float rounds once,
     # to nearest with ties to even.
     shift = base - 52
@@ -110,6 +116,14 @@ def exact_group_means(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
     NaN or both infinities occur; otherwise an infinity wins.
     """
     keys = list(keys)
+    parts = exponent_parts(df, keys, measures)
+    return _round_parts(parts, df, keys, measures)
+
+
+def exponent_parts(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
+    """keys, measure, e, sa/sb/sc (limb sums of the mantissas), cnt, n_nan,
+    n_pinf, n_ninf: the mergeable exact totals per key, measure and exponent."""
+    keys = list(keys)
     stacked = df.select(
         *keys,
         F.explode(
@@ -117,27 +131,48 @@ def exact_group_means(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
         ).alias("_mx"),
     ).select(*keys, "_mx.measure", "_mx.x")
     x = F.col("x")
-    mantissa, exponent = _decompose(x)
     finite = _finite_nonzero(x)
+    e = _exponent_bounded(x)
+    decomposed = stacked.select(
+        *keys, "measure", "x", F.when(finite, e).alias("e")
+    ).select(
+        *keys,
+        "measure",
+        "e",
+        F.when(F.col("e").isNotNull(), _mantissa(x, F.col("e"))).alias("m"),
+        F.isnan(x).cast("long").alias("nan"),
+        (x == F.lit(float("inf"))).cast("long").alias("pinf"),
+        (x == F.lit(float("-inf"))).cast("long").alias("ninf"),
+    )
+    # Forward the decomposed values through a generator so the aggregate
+    # below reads plain columns instead of re-deriving them per limb.
+    from chartwise.operators.lines import freeze
+
+    m = F.col("m")
     parts = (
-        stacked.select(
-            *keys,
-            "measure",
-            F.when(finite, exponent).alias("e"),
-            F.when(finite, mantissa).alias("m"),
-            F.isnan(x).cast("long").alias("nan"),
-            (x == F.lit(float("inf"))).cast("long").alias("pinf"),
-            (x == F.lit(float("-inf"))).cast("long").alias("ninf"),
+        freeze(decomposed, ["e", "m", "nan", "pinf", "ninf"])
+        .select(
+            *keys, "measure", "e",
+            F.shiftright(m, 36).alias("ma"),
+            F.shiftright(m, 18).bitwiseAND(F.lit(0x3FFFF)).alias("mb"),
+            m.bitwiseAND(F.lit(0x3FFFF)).alias("mc"),
+            "nan", "pinf", "ninf",
         )
         .groupBy(*keys, "measure", "e")
         .agg(
-            F.sum("m").alias("s"),
+            F.sum("ma").alias("sa"),
+            F.sum("mb").alias("sb"),
+            F.sum("mc").alias("sc"),
             F.count(F.lit(1)).alias("cnt"),
             F.sum("nan").alias("n_nan"),
             F.sum("pinf").alias("n_pinf"),
             F.sum("ninf").alias("n_ninf"),
         )
     )
+    return parts
+
+
+def _round_parts(parts: DataFrame, df: DataFrame, keys, measures) -> DataFrame:
     key_fields = [f for f in df.schema.fields if f.name in keys]
     # Means travel back as their shortest round-trip text: Arrow would turn a
     # pandas NaN into NULL, and Spark's cast reads the text back exactly.
@@ -151,14 +186,40 @@ def exact_group_means(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    names = [f.name for f in out_schema.fields]
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: pdf[k].iloc[0] for k in keys}
+    def finish(group: pd.DataFrame) -> dict:
+        row = {k: group[k].iloc[0] for k in keys}
         for m in measures:
-            mean = _rounded_mean(pdf[pdf["measure"] == m])
+            mean = _rounded_mean(group[group["measure"] == m])
             row[f"avg_{m}"] = None if mean is None else repr(mean)
-        return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
-
-    return parts.groupBy(*keys).applyInPandas(combine, out_schema).select(
+        return row
+
+    def combine(batches):
+        # Rows arrive sorted by key; a key may straddle two Arrow batches, so
+        # the last key of each batch is carried over to the next one.
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = tuple(pdf[k].iloc[-1] for k in keys)
+            is_last = pd.Series(True, index=pdf.index)
+            for k, v in zip(keys, last):
+                is_last &= pdf[k] == v
+            carry, done = pdf[is_last], pdf[~is_last]
+            if not done.empty:
+                yield pd.DataFrame([finish(g) for _, g in done.groupby(keys, sort=False, dropna=False)],
+                                   columns=names)
+        if carry is not None and not carry.empty:
+            yield pd.DataFrame([finish(carry)], columns=names)
+
+    # The parts table is small (bounded by keys x measures x exponents); it is
+    # hash-partitioned by key and sorted, so each Python call streams through
+    # many keys instead of paying a call per key.
+    n_parts = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = parts.repartition(n_parts, *keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(combine, out_schema).select(
         *keys, *[F.col(f"avg_{m}").cast("double").alias(f"avg_{m}") for m in measures]
     )
