@@ -16,6 +16,7 @@ from chartwise.operators.aggregates import group_means
 from chartwise.operators.lines import classify_lines, first_line, good_lines, header_matches
 from chartwise.operators.ordering import with_row_index
 from chartwise.operators.sharding import assign_shards
+from chartwise.session import materialize
 from chartwise.sources.tables import load_table
 
 SHARD_COLUMNS = ("shard", "row_index", "file_name", "line_no", "value")
@@ -132,7 +133,9 @@ def clean_merged_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = good_lines(classify_lines(lines, header)).select(
         "file_name", "line_no", drop_final_cr(F.col("value")).alias("value")
     )
-    body, _ = with_row_index(good)
+    # Numbering the good lines reads them several times (counts, then the
+    # numbering itself); write them once so each line is parsed only once.
+    body, _ = with_row_index(materialize(good, "good-lines"))
     return _with_header_row(spark, lines, body, header)
 
 

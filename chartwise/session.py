@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -38,3 +38,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if root is None:
         root = require_checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame once as parquet below the shared checkpoint folder
+    and read it back, cutting its lineage.  Later passes read the written
+    rows instead of recomputing an expensive parse; the table survives lost
+    executors because it lives in shared storage."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

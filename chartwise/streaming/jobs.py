@@ -127,3 +127,58 @@ def read_profile(spark: SparkSession, updates: str, keys=("country",), with_coun
     if with_count:
         cols.append(F.col("t.n").alias("n"))
     return latest.select(*cols)
+
+
+def start_sharded_landing(spark: SparkSession, incoming: str, landed: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Land lines with a permanent global row index while files arrive.
+
+    Each micro-batch numbers its own lines in (file_name, line_no) order and
+    continues from the lines landed by earlier batches, which a small ledger
+    (one row per batch: batch_id, offset, n) records.  A replayed batch finds
+    its ledger row and reuses the same offset, so indexes never shift and no
+    line is counted twice.  Lines go to landed/lines/batch_id=<n>."""
+    from chartwise.operators.ordering import with_row_index
+
+    ledger_path = f"{landed}/ledger"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        lines = number_lines(batch)
+        try:
+            ledger = spark.read.parquet(ledger_path)
+        except Exception:
+            ledger = None
+        mine = None if ledger is None else ledger.filter(F.col("batch_id") == batch_id).collect()
+        if mine:
+            offset = int(mine[0]["offset"])
+        else:
+            offset = 0 if ledger is None else int(
+                ledger.filter(F.col("batch_id") < batch_id).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+            )
+        indexed, n = with_row_index(lines)
+        indexed.select(
+            (F.col("row_index") + F.lit(offset)).alias("row_index"), "file_name", "line_no", "value"
+        ).write.mode("overwrite").parquet(f"{landed}/lines/batch_id={batch_id}")
+        if not mine:
+            spark.createDataFrame([(batch_id, offset, n)], "batch_id bigint, offset bigint, n bigint").write.mode(
+                "append"
+            ).parquet(ledger_path)
+        batch.unpersist()
+
+    writer = line_stream(spark, incoming).writeStream.foreachBatch(land).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now).start()
+
+
+def current_shards(spark: SparkSession, landed: str, n: int = 4) -> DataFrame:
+    """The lines landed so far, cut into n consecutive shards of the current
+    total (remainder in the last shard).  Boundaries move as lines arrive;
+    each line's row_index does not."""
+    from chartwise.operators.sharding import assign_shards
+
+    ledger = spark.read.parquet(f"{landed}/ledger")
+    total = int(ledger.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    lines = spark.read.parquet(f"{landed}/lines").select("row_index", "file_name", "line_no", "value")
+    return assign_shards(lines, total, n, "last").select("shard", "row_index", "file_name", "line_no", "value")
