@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwise.operators.joins import broadcast_if
+
 
 def union_lines(*inputs: DataFrame) -> DataFrame:
     """UNION ALL that keeps input order: each input is tagged with its
@@ -51,33 +53,37 @@ def with_row_index(
     stats = _file_stats(lines, file_col, line_col)
     summary = stats.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
+        F.count(F.lit(1)).alias("files"),
         F.coalesce(F.bool_and(F.col("_hi") - F.col("_lo") + 1 == F.col("_n")), F.lit(True)).alias(
             "dense"
         ),
     ).first()
-    n_rows, dense = int(summary["n"]), bool(summary["dense"])
+    n_rows, dense, n_files = int(summary["n"]), bool(summary["dense"]), int(summary["files"])
     if dense:
         earlier = Window.orderBy(*file_col).rowsBetween(Window.unboundedPreceding, -1)
         offsets = stats.select(
             *file_col, "_lo", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
         )
-        indexed = lines.join(offsets, file_col).select(
+        indexed = lines.join(broadcast_if(offsets, n_files), file_col).select(
             *lines.columns,
             (F.col("_offset") + F.col(line_col) - F.col("_lo")).alias("row_index"),
         )
         return indexed, n_rows
     span = stats.agg(F.coalesce(F.sum(F.col("_hi") - F.col("_lo") + 1), F.lit(0))).first()[0]
     width = max(1 << 16, int(span) // (1 << 20) + 1)
-    return _indexed_by_buckets(lines, file_col, line_col, width), n_rows
+    # At most files + span / width buckets, so the bucket table stays small.
+    n_buckets = n_files + int(span) // width + 1
+    return _indexed_by_buckets(lines, file_col, line_col, width, n_buckets), n_rows
 
 
-def _indexed_by_buckets(lines: DataFrame, file_col, line_col: str, width: int) -> DataFrame:
+def _indexed_by_buckets(lines: DataFrame, file_col, line_col: str, width: int,
+                        n_buckets: int) -> DataFrame:
     keyed = lines.withColumn("_b", F.floor(F.col(line_col) / F.lit(width)))
     counts = keyed.groupBy(*file_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(*file_col, "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*file_col, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*file_col, "_b").orderBy(line_col)
-    return keyed.join(offsets, [*file_col, "_b"]).select(
+    return keyed.join(broadcast_if(offsets, n_buckets), [*file_col, "_b"]).select(
         *lines.columns,
         (F.col("_offset") + F.row_number().over(inside) - F.lit(1)).alias("row_index"),
     )

@@ -11,20 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.operators.joins import sized_broadcast
 from chartwise.operators.records import measures_are_numbers, normalized_key, parsed_measures
 from chartwise.plans.sql_rules import all_numbers_sql, number_sql, trim_sql
 from chartwise.schema import MEASURES
 from chartwise.sources.tables import load_table
 
-# Largest dimension table that is broadcast; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the table is proven small."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def region_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-weighted means of the five measures per market region."""
     rows = load_table(spark, tables_dir, "chart_rows")
