@@ -29,9 +29,16 @@ from chartwise.schema import COUNTRY_FIELD, DATE_FIELD, MEASURE_FIELDS, MEASURES
 def first_line(lines: DataFrame) -> str | None:
     """Value of the first line (smallest line_no) of the first file by name.
 
-    A global min_by aggregate: partial per task, one row to the driver."""
-    row = lines.agg(F.min_by("value", F.struct("file_name", "line_no")).alias("h")).first()
-    return None if row is None else row["h"]
+    Three narrow lookups instead of one pass over every line's text: the
+    smallest file name (reads only that column), that file's smallest line
+    number, then the one line's value; the equality filters reach the scan."""
+    first_file = lines.agg(F.min("file_name")).first()[0]
+    if first_file is None:
+        return None
+    in_file = lines.filter(F.col("file_name") == F.lit(first_file))
+    lo = in_file.agg(F.min("line_no")).first()[0]
+    row = in_file.filter(F.col("line_no") == F.lit(lo)).select("value").first()
+    return None if row is None else row["value"]
 
 
 def header_matches(value, header: str | None):

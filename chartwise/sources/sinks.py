@@ -20,39 +20,52 @@ def write_text(df: DataFrame, path: str, order_col: str | None = None, line_col:
     df.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
 
 
+def _chunk(order_col: str, rows_per_file: int):
+    """Zero-padded chunk number: folder names sort in line order.  Negative
+    positions (a header placed before line 0) belong to the first chunk."""
+    pos = F.greatest(F.col(order_col), F.lit(0))
+    return F.lpad(F.floor(pos / F.lit(rows_per_file)).cast("string"), 10, "0")
+
+
 def write_ordered_lines(df: DataFrame, path: str, order_col: str = "row_index",
                         value_col: str = "value", rows_per_file: int = 2_000_000) -> None:
-    """Write lines in `order_col` order as text part files whose name order
-    is the line order; roughly rows_per_file lines per part file."""
-    n = max(1, -(-df.count() // rows_per_file)) if rows_per_file else 1
+    """Write lines in `order_col` order (a dense 0-based index) as text.
+
+    Lines are cut into chunks of rows_per_file consecutive positions and each
+    chunk is written to its own folder path/chunk=<10 digits>, sorted inside;
+    reading the folders in name order gives the lines in order.  Because the
+    chunk number is computed, not sampled, the input is read once (a range
+    partitioning would first run it to sample boundaries)."""
     (
-        df.repartitionByRange(n, order_col)
-        .sortWithinPartitions(order_col)
-        .select(F.col(value_col).alias("value"))
+        df.withColumn("chunk", _chunk(order_col, rows_per_file))
+        .repartition("chunk")
+        .sortWithinPartitions("chunk", order_col)
+        .select("chunk", F.col(value_col).alias("value"))
         .write.mode("overwrite")
+        .partitionBy("chunk")
         .text(path)
     )
 
 
 def write_shards(df: DataFrame, path: str, n_shards: int = 4, keep_empty: bool = False,
                  rows_per_file: int = 2_000_000, n_rows: int | None = None) -> None:
-    """Write each shard's lines to its own folder path/shard=<k>, in
+    """Write each shard's lines below its own folder path/shard=<k>, in
     row_index order, no header added.
 
-    Range partitioning on row_index puts consecutive lines in one task and
-    orders the tasks, so each shard folder's part files, read in name order,
-    give its lines in order; a shard spans several files on large inputs.
-    With keep_empty, shards that received no lines still get an empty folder.
+    Inside a shard, lines are cut into chunks of rows_per_file consecutive
+    positions, each written (sorted) to path/shard=<k>/chunk=<10 digits>, so a
+    shard's folders read in name order give its lines in order, the write
+    spreads over many tasks, and the input is read once.  With keep_empty,
+    shards that received no lines still get an empty folder.
     """
     spark = df.sparkSession
-    total = df.count() if n_rows is None else n_rows
-    n_parts = max(1, -(-total // rows_per_file))
     (
-        df.repartitionByRange(n_parts, "row_index")
-        .sortWithinPartitions("shard", "row_index")
-        .select("shard", "value")
+        df.withColumn("chunk", _chunk("row_index", rows_per_file))
+        .repartition("shard", "chunk")
+        .sortWithinPartitions("shard", "chunk", "row_index")
+        .select("shard", "chunk", "value")
         .write.mode("overwrite")
-        .partitionBy("shard")
+        .partitionBy("shard", "chunk")
         .text(path)
     )
     if keep_empty:

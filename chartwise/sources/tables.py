@@ -15,8 +15,13 @@ def spread(df: DataFrame, keys=()) -> DataFrame:
     task.  Large inputs already arrive in many splits and are returned as they
     are, so at scale this adds no shuffle.  Catalyst still prunes columns and
     pushes filters below the repartition, into the scan."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) read as they are.
+        return df
+    if splits >= cores:
         return df
     # Hashing a unique key is balanced and needs no sort; without one,
     # round-robin is skew-free whatever the duplicates.

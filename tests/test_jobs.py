@@ -13,8 +13,9 @@ from tests.conftest import assert_same_rows
 
 
 def read_text_parts(folder):
+    """Lines of every part file below `folder`, in path order."""
     lines = []
-    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+    for part in sorted(glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)):
         with open(part, newline="") as f:
             lines += f.read().split("\n")[:-1]
     return lines
