@@ -151,3 +151,53 @@ def run_merged_export(spark: SparkSession, tables_dir: str, out_path: str, clean
         lines = _lines(spark, tables_dir)
         write_table(quarantine_of(lines, first_line(lines)), quarantine_path)
     return merged
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+_FIRST_LINE_SQL = "(SELECT value FROM chart_lines ORDER BY file_name, line_no LIMIT 1)"
+
+
+def _shards_sql(source: str, remainder: str) -> str:
+    numbered = (
+        "SELECT file_name, line_no, value, "
+        "row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_index, count(*) OVER () AS n "
+        f"FROM ({source}) AS s"
+    )
+    if remainder == "drop":
+        return (
+            "SELECT CAST(row_index // (n // 4) + 1 AS INTEGER) AS shard, row_index, file_name, line_no, value "
+            f"FROM ({numbered}) AS o WHERE n >= 4 AND row_index < 4 * (n // 4)"
+        )
+    return (
+        "SELECT CAST(CASE WHEN n // 4 = 0 THEN 4 ELSE least(row_index // (n // 4), 3) + 1 END AS INTEGER) "
+        f"AS shard, row_index, file_name, line_no, value FROM ({numbered}) AS o"
+    )
+
+
+_NOT_HEADER_SQL = (
+    f"SELECT file_name, line_no, value FROM chart_lines "
+    f"WHERE {_trim_sql('value')} IS DISTINCT FROM {_trim_sql(_FIRST_LINE_SQL)}"
+)
+
+MERGE_AND_SHARD_SQL = _shards_sql("SELECT file_name, line_no, value FROM chart_lines", "last")
+MERGE_AND_SHARD_DROP_REMAINDER_SQL = _shards_sql("SELECT file_name, line_no, value FROM chart_lines", "drop")
+CLEAN_MERGE_AND_SHARD_SQL = _shards_sql(_NOT_HEADER_SQL, "last")
+
+SHARD_MANIFEST_SQL = (
+    "SELECT shard, count(*) AS n_lines, min(row_index) AS first_row, max(row_index) AS last_row, "
+    "arg_min(file_name, row_index) AS first_file, arg_min(line_no, row_index) AS first_line_no, "
+    "arg_max(file_name, row_index) AS last_file, arg_max(line_no, row_index) AS last_line_no "
+    f"FROM ({MERGE_AND_SHARD_SQL}) AS m GROUP BY shard"
+)
+
+MERGED_EXPORT_SQL = (
+    "SELECT 0::BIGINT AS row_index, file_name, line_no, value FROM "
+    "(SELECT * FROM chart_lines ORDER BY file_name, line_no LIMIT 1) AS h "
+    "UNION ALL SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_index, file_name, line_no, value "
+    f"FROM ({_NOT_HEADER_SQL}) AS b"
+)
