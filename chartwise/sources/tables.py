@@ -7,25 +7,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs arriving in more splits than this are parsed where they are read.
+SPREAD_MAX_SPLITS = 64
+# A spread input gets at most this many partitions per original split.
+SPREAD_FACTOR = 16
+
+
 def spread(df: DataFrame, keys=()) -> DataFrame:
-    """Round-robin the rows over all cores when the input arrives in fewer
-    splits than the cluster has cores (a small file with one row group).
+    """Spread a small input over more cores when it arrives in only a few
+    splits (a small file with one row group is read by one task).
 
     Parsing text is CPU-bound, so a small table should not be parsed by one
-    task.  Large inputs already arrive in many splits and are returned as they
-    are, so at scale this adds no shuffle.  Catalyst still prunes columns and
-    pushes filters below the repartition, into the scan."""
+    task.  Only inputs of at most SPREAD_MAX_SPLITS splits are spread, to at
+    most SPREAD_FACTOR partitions per split; larger inputs already arrive in
+    many splits and are returned as they are, so at scale this adds no
+    shuffle.  Catalyst still prunes columns and pushes filters below the
+    repartition, into the scan."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (e.g. Spark Connect) read as they are.
         return df
-    if splits >= cores:
+    if splits >= cores or splits > SPREAD_MAX_SPLITS:
         return df
+    target = min(cores, SPREAD_FACTOR * max(splits, 1))
     # Hashing a unique key is balanced and needs no sort; without one,
     # round-robin is skew-free whatever the duplicates.
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
