@@ -67,3 +67,20 @@ def test_merged_export_job(spark, sf0001, workdir):
     assert read_text_parts(out) == [r.value for r in merged.orderBy("row_index").collect()]
     assert spark.read.parquet(os.path.join(workdir, "bad")).count() == \
         line_profiles.bad_line_quarantine(spark, sf0001).count()
+
+
+def test_other_write_jobs(spark, sf0001, workdir):
+    from chartwise.plans import records
+
+    listing = reports.run_metric_listing(spark, sf0001, os.path.join(workdir, "listing"))
+    for m in ("duration", "energy", "loudness", "speechiness", "tempo"):
+        got = read_text_parts(os.path.join(workdir, "listing", m))
+        want = [r.line for r in listing.filter(f"measure = '{m}'").orderBy("position").collect()]
+        assert got == want and got[0] == m.capitalize() + ":"
+    typed = records.run_typed_chart_records(spark, sf0001, os.path.join(workdir, "typed"))
+    bad = spark.read.parquet(os.path.join(workdir, "typed", "quarantine"))
+    assert bad.count() == typed.filter("NOT valid").count() and len(bad.columns) == 25
+    dedup = records.run_dedupe_chart_records(spark, sf0001, os.path.join(workdir, "dedup"))
+    assert dedup.count() == dedup.distinct().count()
+    lines_report = reports.run_country_report_lines(spark, sf0001, os.path.join(workdir, "rl"))
+    assert sorted(read_text_parts(os.path.join(workdir, "rl"))) == sorted(r.line for r in lines_report.collect())
