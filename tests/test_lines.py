@@ -119,3 +119,21 @@ def test_header_consistency(spark, odd):
         assert r.blank_lines == sum(x == "" for x in t)
         assert r.cr_lines == sum(v.endswith("\r") for v in g.value)
         assert r.n_lines == len(g)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_profile_per_shard(spark, request, which):
+    d = request.getfixturevalue(which)
+    lines = ordered_lines(d)
+    header = lines.value.iloc[0]
+    n = len(lines)
+    size = n // 4
+    groups = defaultdict(list)
+    for i, v in enumerate(lines.value):
+        shard = 4 if size == 0 else min(i // size, 3) + 1
+        reason, is_header, key, vals = brute.classify(v, header)
+        if reason is None and not is_header:
+            groups[(shard, key[0])].append(vals)
+    expected = [(k[0], k[1], *m, len(groups[k])) for k, m in brute.means(groups).items()]
+    got = [tuple(r) for r in exports.country_profile_per_shard(spark, d).collect()]
+    assert_same_rows(got, expected)
