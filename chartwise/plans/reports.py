@@ -83,6 +83,7 @@ def metric_listing_of(profile: DataFrame) -> DataFrame:
 
 
 def metric_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure, a title line and one 'country: value' line per country of the flagship profile, in country order."""
     from chartwise.plans.profiles import country_profile
 
     return metric_listing_of(country_profile(spark, tables_dir))
