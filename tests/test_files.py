@@ -145,3 +145,23 @@ def test_project_positions_and_required_numbers(spark, workdir):
         bad.select(require_number(F.col("v"), what="v")).collect()
     write(workdir, "e.csv", ["first line", "second"])
     assert first_file_line(spark, os.path.join(workdir, "e.csv")).collect()[0].value == "first line"
+
+
+def test_on_error_modes(spark, workdir):
+    from chartwise.errors import DataValidationError
+    from chartwise.plans.line_profiles import profile_lines
+    from chartwise.plans.profiles import profile_records
+
+    # Made-up records: one clean row, one with a junk measure.
+    rows = spark.createDataFrame(
+        [("US", "1", "0.5", "-5", "0.1", "120"), ("US", "abc", "0.5", "-5", "0.1", "120")],
+        "country string, duration_ms string, energy string, loudness string, speechiness string, tempo string",
+    )
+    assert profile_records(rows).count() == 1
+    with pytest.raises(DataValidationError):
+        profile_records(rows, on_error="fail")
+    lines = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(GOLDEN + [""])],
+                                  "file_name string, line_no bigint, value string")
+    assert profile_lines(lines, HEADER).count() == 4
+    with pytest.raises(DataValidationError):
+        profile_lines(lines, HEADER, on_error="fail")
