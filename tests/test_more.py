@@ -201,3 +201,32 @@ def test_clusters_cover_every_country(spark, sf0001):
     prof = profiles.country_profile(spark, sf0001).collect()
     assert sorted(r.country for r in got) == sorted(r.country for r in prof)
     assert all(r.cluster is None or 0 <= r.cluster < 4 for r in got)
+
+
+def test_totals_merge_law(spark, odd):
+    from pyspark.sql import functions as F
+
+    from chartwise.operators.aggregates import group_sum_count
+    from chartwise.operators.records import kept_records
+
+    rows = spark.read.parquet(os.path.join(odd, "chart_rows.parquet"))
+    half = F.xxhash64(*rows.columns) % 2 == 0
+    parts = [group_sum_count(kept_records(rows.filter(c)), ["country"]) for c in (half, ~half)]
+    merged = parts[0].unionByName(parts[1]).groupBy("country").agg(
+        *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in ("duration", "energy", "loudness", "speechiness", "tempo")],
+        F.sum("n").alias("n"),
+    )
+    whole = group_sum_count(kept_records(rows), ["country"])
+    assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in whole.collect()])
+
+
+def test_exact_means_ignore_partitioning(spark, odd):
+    from chartwise.operators.aggregates import exact_group_means
+    from chartwise.operators.records import kept_records
+
+    kept = kept_records(spark.read.parquet(os.path.join(odd, "chart_rows.parquet")))
+    results = []
+    for n in (1, 3, 17):
+        df = exact_group_means(kept.repartition(n).orderBy("loudness", ascending=(n % 2 == 1)), ["country"])
+        results.append(sorted((r.country, *[repr(x) for x in list(r)[1:]]) for r in df.collect()))
+    assert results[0] == results[1] == results[2]
