@@ -77,13 +77,25 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*LANDED_COLUMNS)
 
 
+# State partitions used when a profile query first starts.  The state holds
+# one small row per key (country, or country and day), so a few dozen
+# partitions serve many thousands of keys; every micro-batch runs one task per
+# state partition, so more only adds overhead.
+DEFAULT_STATE_PARTITIONS = 64
+
+
 def start_profile(spark: SparkSession, incoming: str, updates: str, quarantine: str | None,
                   checkpoint: str, keys=("country",), header: str = DEFAULT_HEADER,
-                  available_now: bool = False) -> list[StreamingQuery]:
+                  available_now: bool = False, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Keep five-measure totals per key up to date as files land.
 
     Returns the running queries: the totals (update mode; each batch's changed
-    keys go to updates/batch_id=<n>) and, if asked, the bad-line quarantine."""
+    keys go to updates/batch_id=<n>) and, if asked, the bad-line quarantine.
+
+    state_partitions sets the number of state-store partitions when the query
+    first starts (default: at most DEFAULT_STATE_PARTITIONS, and no more than
+    the session's shuffle partitions or cores); a restart keeps the number
+    recorded in its checkpoint."""
     lines = line_stream(spark, incoming).select("value", F.col("_metadata.file_name").alias("file_name"))
     classified = classify_lines(lines, header)
     totals = good_lines(classified).groupBy(*keys).agg(
@@ -95,14 +107,27 @@ def start_profile(spark: SparkSession, incoming: str, updates: str, quarantine:
             f"{updates}/batch_id={batch_id}"
         )
 
-    queries = [
-        _trigger(
-            totals.writeStream.outputMode("update")
-            .foreachBatch(write_updates)
-            .option("checkpointLocation", f"{checkpoint}/totals"),
-            available_now,
-        ).start()
-    ]
+    if state_partitions is None:
+        state_partitions = min(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism,
+            DEFAULT_STATE_PARTITIONS,
+        )
+    # A streaming query copies the session's settings when it starts, so the
+    # setting is changed only around start() and then put back.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, state_partitions)))
+    try:
+        queries = [
+            _trigger(
+                totals.writeStream.outputMode("update")
+                .foreachBatch(write_updates)
+                .option("checkpointLocation", f"{checkpoint}/totals"),
+                available_now,
+            ).start()
+        ]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if quarantine is not None:
         queries.append(
             _trigger(
