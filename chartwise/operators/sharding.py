@@ -28,3 +28,11 @@ def assign_shards(indexed: DataFrame, n_rows: int, n: int = 4, remainder: str =
         return indexed.withColumn("shard", F.lit(n).cast("int"))
     shard = F.least(F.floor(idx / F.lit(size)), F.lit(n - 1)) + 1
     return indexed.withColumn("shard", shard.cast("int"))
+
+
+def shards_present(n_rows: int, n: int = 4, remainder: str = "last") -> list[int]:
+    """Shard numbers that receive at least one row, from the row count alone."""
+    size = n_rows // n
+    if size > 0:
+        return list(range(1, n + 1))
+    return [n] if (n_rows > 0 and remainder == "last") else []

@@ -15,7 +15,7 @@ from chartwise.functions.text import drop_final_cr
 from chartwise.operators.aggregates import group_means
 from chartwise.operators.lines import classify_lines, first_line, good_lines, header_matches
 from chartwise.operators.ordering import with_row_index
-from chartwise.operators.sharding import assign_shards
+from chartwise.operators.sharding import assign_shards, shards_present
 from chartwise.session import materialize
 from chartwise.sources.tables import load_table
 
@@ -47,7 +47,8 @@ def run_merge_and_shard(spark: SparkSession, tables_dir: str, out_path: str, n:
     from chartwise.sources.sinks import write_shards
 
     shards, n_rows = shard_lines(_lines(spark, tables_dir), n, remainder)
-    write_shards(shards, out_path, n, keep_empty=(remainder == "drop"), n_rows=n_rows)
+    write_shards(shards, out_path, n, keep_empty=(remainder == "drop"),
+                 present=shards_present(n_rows, n, remainder))
     return shards
 
 
@@ -68,12 +69,11 @@ def run_clean_merge_and_shard(spark: SparkSession, tables_dir: str, out_path: st
     header = first_line(lines)
     shards, n_rows = shard_lines(lines.filter(~header_matches(F.col("value"), header)), n, "last")
     # The header goes first in every shard: row_index -1 sorts before line 0.
-    present = [r["shard"] for r in shards.select("shard").distinct().collect()]
     heads = spark.createDataFrame(
-        [(k, -1, None, None, header) for k in present],
+        [(k, -1, None, None, header) for k in shards_present(n_rows, n, "last")],
         "shard int, row_index bigint, file_name string, line_no bigint, value string",
     )
-    write_shards(shards.unionByName(heads), out_path, n, n_rows=n_rows)
+    write_shards(shards.unionByName(heads), out_path, n)
     return shards
 
 

@@ -48,7 +48,7 @@ def write_ordered_lines(df: DataFrame, path: str, order_col: str = "row_index",
 
 
 def write_shards(df: DataFrame, path: str, n_shards: int = 4, keep_empty: bool = False,
-                 rows_per_file: int = 2_000_000, n_rows: int | None = None) -> None:
+                 rows_per_file: int = 2_000_000, present=None) -> None:
     """Write each shard's lines below its own folder path/shard=<k>, in
     row_index order, no header added.
 
@@ -69,7 +69,9 @@ def write_shards(df: DataFrame, path: str, n_shards: int = 4, keep_empty: bool =
         .text(path)
     )
     if keep_empty:
-        present = {r["shard"] for r in df.select("shard").distinct().collect()}
+        if present is None:
+            present = [r["shard"] for r in df.select("shard").distinct().collect()]
+        present = set(present)
         empty = spark.createDataFrame([], "value string")
         for k in range(1, n_shards + 1):
             if k not in present:

@@ -95,7 +95,7 @@ def test_shard_roundtrip_detects_changes(spark, workdir):
 
     shards, n = shard_lines(lines)
     out = os.path.join(workdir, "shards")
-    write_shards(shards, out, n_rows=n)
+    write_shards(shards, out)
     assert sorted(d for d in os.listdir(out) if d.startswith("shard=")) == [
         "shard=1", "shard=2", "shard=3", "shard=4"]
     ok = files.shard_roundtrip(spark, lines, out).collect()[0]
@@ -165,3 +165,12 @@ def test_on_error_modes(spark, workdir):
     assert profile_lines(lines, HEADER).count() == 4
     with pytest.raises(DataValidationError):
         profile_lines(lines, HEADER, on_error="fail")
+
+
+def test_shards_present_from_count():
+    from chartwise.operators.sharding import shards_present
+
+    assert shards_present(10) == [1, 2, 3, 4]
+    assert shards_present(3) == [4]
+    assert shards_present(3, remainder="drop") == []
+    assert shards_present(0) == []
