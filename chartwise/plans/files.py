@@ -17,7 +17,7 @@ from chartwise.operators.lines import bad_lines, classify_lines, first_line, goo
 from chartwise.operators.ordering import with_row_index
 from chartwise.operators.records import kept_records, quarantined_records
 from chartwise.sources.csv_files import scan_csv
-from chartwise.sources.text_files import scan_lines
+from chartwise.sources.text_files import first_file, first_file_line, scan_lines
 
 
 def scan_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,10 +30,21 @@ def scan_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return scan_csv(spark, folder)
 
 
+def folder_header(spark: SparkSession, folder: str) -> str | None:
+    """The first line of the first file by name, read from that file alone."""
+    path = first_file(spark, folder)
+    if path is None:
+        return None
+    rows = first_file_line(spark, path).collect()
+    return rows[0]["value"] if rows else None
+
+
 def country_profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Line-by-line profile of the export files in a folder."""
-    lines = scan_lines(spark, folder)
-    return group_means(good_lines(classify_lines(lines, first_line(lines))), ["country"])
+    """Line-by-line profile of the export files in a folder.  The profile
+    needs no line numbers: the header comes from the first file's first
+    line, and every other line is parsed where it is read."""
+    lines = scan_lines(spark, folder, numbered=False)
+    return group_means(good_lines(classify_lines(lines, folder_header(spark, folder))), ["country"])
 
 
 def run_country_profile_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -50,7 +61,8 @@ def run_country_profile_text_files(spark: SparkSession, folder: str, out_dir: st
 
 def country_profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship profile of the CSV records of the export files in a folder."""
-    return group_means(kept_records(scan_csv(spark, folder)), ["country"]).orderBy("country")
+    recs = scan_csv(spark, folder, numbered=False)
+    return group_means(kept_records(recs), ["country"]).orderBy("country")
 
 
 def run_country_profile_csv_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
