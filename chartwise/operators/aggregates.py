@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartwise.operators.frames import freeze
+
 from chartwise.schema import MEASURES
 
 
@@ -150,8 +152,6 @@ def exponent_parts(df: DataFrame, keys, measures=MEASURES) -> DataFrame:
     )
     # Forward the decomposed values through a generator so the aggregate
     # below reads plain columns instead of re-deriving them per limb.
-    from chartwise.operators.lines import freeze
-
     m = F.col("m")
     parts = (
         freeze(decomposed, ["e", "m", "nan", "pinf", "ninf"])

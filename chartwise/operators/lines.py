@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from chartwise.functions.numbers import parse_number
 from chartwise.functions.records import split_raw, split_record, unquote
 from chartwise.functions.text import drop_final_cr, trim_control
+from chartwise.operators.frames import freeze
 from chartwise.schema import COUNTRY_FIELD, DATE_FIELD, MEASURE_FIELDS, MEASURES, MIN_FIELDS
 
 
@@ -47,18 +48,6 @@ def header_matches(value, header: str | None):
     return F.coalesce(trim_control(value) == trim_control(F.lit(header)), F.lit(False))
 
 
-def freeze(df: DataFrame, cols) -> DataFrame:
-    """Pass computed columns through a generator so later filters on them
-    stay above it.  Catalyst pushes a filter below a projection by copying
-    the projected expressions into it, which would parse every line twice;
-    it cannot push a filter below a generator's output.  The columns are
-    computed in the projection underneath, where whole-stage codegen shares
-    common subexpressions, and the generator only forwards them."""
-    cols = list(cols)
-    rest = [c for c in df.columns if c not in cols]
-    return df.select(*rest, F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add fields (array<string>, NULL if not ok), n_fields and ok."""
     rec = split_record(drop_final_cr(F.col("value")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.numbers import is_number, parse_number
 from chartwise.functions.text import trim_control
+from chartwise.operators.frames import freeze
 from chartwise.schema import HEADER_KEY_WORD, MEASURE_COLUMNS, MEASURES
 
 
@@ -60,8 +61,6 @@ def with_parsed_measures(rows: DataFrame, keep=(), strip_quotes: bool = False) -
     """Columns `keep` plus the five measures parsed once each (NULL when not
     a number).  The parse runs inside a generator, so a later filter on the
     parsed values is not pushed below it and the parse is not repeated."""
-    from chartwise.operators.lines import freeze
-
     return freeze(rows.select(*keep, *parsed_measures(strip_quotes)), list(MEASURES))
 
 
