@@ -174,3 +174,18 @@ def test_shards_present_from_count():
     assert shards_present(3) == [4]
     assert shards_present(3, remainder="drop") == []
     assert shards_present(0) == []
+
+
+def test_reader_modes(spark, workdir):
+    from chartwise.sources.text_files import first_file, scan_lines
+
+    write(workdir, "b.csv", ["x,y,z", "1,2,3"])
+    write(workdir, "a.csv", ["h1,h2,h3", "4,,6", "7"])
+    assert first_file(spark, workdir).endswith("/a.csv")
+    plain = scan_csv(spark, workdir, columns=("p", "q", "r"), multiline=False, numbered=False)
+    assert sorted(tuple(r) for r in plain.collect()) == sorted([
+        ("a.csv", "h1", "h2", "h3"), ("a.csv", "4", "", "6"), ("a.csv", "7", None, None),
+        ("b.csv", "x", "y", "z"), ("b.csv", "1", "2", "3")])
+    lines = scan_lines(spark, workdir, numbered=False)
+    assert lines.columns == ["file_name", "value"] and lines.count() == 5
+    assert files.folder_header(spark, workdir) == "h1,h2,h3"
