@@ -189,3 +189,25 @@ def test_reader_modes(spark, workdir):
     lines = scan_lines(spark, workdir, numbered=False)
     assert lines.columns == ["file_name", "value"] and lines.count() == 5
     assert files.folder_header(spark, workdir) == "h1,h2,h3"
+
+
+def test_golden_reports_end_to_end(spark, workdir):
+    from chartwise.plans.profiles import profile_records
+    from chartwise.plans.reports import report_lines, unordered_report_lines
+
+    write(workdir, "a.csv", GOLDEN)
+    recs = scan_csv(spark, workdir, columns=COLS).withColumnRenamed("duration", "duration_ms")
+    sorted_report = [r.line for r in report_lines(profile_records(recs)).orderBy("position").collect()]
+    assert sorted_report == [
+        "Country:  IE . duration: 220000.0. Energy: 0.75. Loudness: -2.0. Speechiness: 0.1875. Tempo: 130.0",
+        "Country: IE. duration: 180000.0. Energy: 0.25. Loudness: -8.0. Speechiness: 0.0625. Tempo: 90.0",
+        "Country: US. duration: 150000.0. Energy: 0.625. Loudness: -5.0. Speechiness: 0.1875. Tempo: 110.0",
+        "Country: ie. duration: 200000.0. Energy: 0.5. Loudness: -5.0. Speechiness: 0.25. Tempo: 110.0",
+    ]
+    line_report = {r.line for r in unordered_report_lines(files.country_profile_text_files(spark, workdir)).collect()}
+    assert line_report == {
+        "Country: . duration: 150000.0. Energy: 1.0. Loudness: -3.0. Speechiness: 0.5. Tempo: 140.0",
+        "Country: IE. duration: 200000.0. Energy: 0.5. Loudness: -5.0. Speechiness: 0.125. Tempo: 110.0",
+        "Country: US. duration: 150000.0. Energy: 0.625. Loudness: -5.0. Speechiness: 0.1875. Tempo: 110.0",
+        "Country: ie. duration: 200000.0. Energy: 0.5. Loudness: -5.0. Speechiness: 0.25. Tempo: 110.0",
+    }
