@@ -211,3 +211,22 @@ def test_golden_reports_end_to_end(spark, workdir):
         "Country: US. duration: 150000.0. Energy: 0.625. Loudness: -5.0. Speechiness: 0.1875. Tempo: 110.0",
         "Country: ie. duration: 200000.0. Energy: 0.5. Loudness: -5.0. Speechiness: 0.25. Tempo: 110.0",
     }
+
+
+def test_strict_profiles_equal_plain_ones_on_clean_input(spark):
+    from chartwise.plans.line_profiles import profile_lines
+    from chartwise.plans.profiles import profile_records
+
+    # Made-up clean records and lines (no bad measure, no bad line).
+    rows = spark.createDataFrame(
+        [("US", "1", "0.5", "-5", "0.1", "120"), ("IE", "2e3", " 0.25 ", "-4", "NaN", "90"),
+         ("", "x", "x", "x", "x", "x")],
+        "country string, duration_ms string, energy string, loudness string, speechiness string, tempo string",
+    )
+    assert_same_rows([tuple(r) for r in profile_records(rows, on_error="fail").collect()],
+                     [tuple(r) for r in profile_records(rows).collect()])
+    clean = [line for line in GOLDEN]
+    lines = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(clean)],
+                                  "file_name string, line_no bigint, value string")
+    assert_same_rows([tuple(r) for r in profile_lines(lines, HEADER, on_error="fail").collect()],
+                     [tuple(r) for r in profile_lines(lines, HEADER).collect()])
