@@ -31,7 +31,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 8_000_000)
             yield batch.slice(start, rows)
 
 
-def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
+                max_bytes: int = 8_000_000) -> DataFrame:
     """Apply a function to the small Arrow batches of every partition.
 
     make() runs once in each task and returns the function, so tables and models
@@ -39,7 +40,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes):
             yield work(batch)
 
     return df.mapInArrow(run, schema)
