@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartwise.llm.tables import read_table
 from chartwise.operators.joins import sized_broadcast
+from chartwise.session import materialize
 
 # A word is a run of anything but blanks, tabs and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,21 +57,27 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
     )
 
 
+def seeded_place(seed: int, id_col: str = "doc_id") -> Column:
+    """A document's place in its source's seeded order, a number of 63 bits."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
+
+
 def take_words(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """How many words the mix takes of each document: adds source_size, target and taken.
+    """How much the mix takes of each document: adds source_size, target, times and part.
 
     sizes has doc_id, source and size.  A source is taken as often as its target
-    holds it whole; the rest is met by one more repetition of documents in a seeded
-    order, the last of them in part, so each source meets its target to the word.
-    The order is cut into runs whose totals are added up first: a source with a
-    third of all rows is spread over thousands of small groups."""
+    holds it whole (times); the rest is met by one more repetition of documents in a
+    seeded order, the last of them in part, so each source meets its target to the word.
+    part counts the words of that repetition.  The order is cut into runs whose totals
+    are added up first: a source with a third of all rows is spread over thousands of
+    small groups."""
     whole = F.floor(F.col("target") / F.col("source_size"))
     targets = targets.select(
         F.col("source").alias("_name"), "source_size", "target",
-        F.when(F.col("source_size") > 0, whole).otherwise(0).cast("long").alias("_times"),
-    ).withColumn("_rest", F.round("target").cast("long") - F.col("_times") * F.col("source_size"))
-    keyed = sizes.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
-        "_run", F.shiftrightunsigned("_draw", 64 - ORDER_RUNS.bit_length() + 1)
+        F.when(F.col("source_size") > 0, whole).otherwise(0).cast("long").alias("times"),
+    ).withColumn("_rest", F.round("target").cast("long") - F.col("times") * F.col("source_size"))
+    keyed = sizes.withColumn("_draw", seeded_place(seed)).withColumn(
+        "_run", F.shiftright("_draw", 63 - ORDER_RUNS.bit_length() + 1)
     )
     runs = keyed.groupBy("source", "_run").agg(F.sum("size").alias("_total"))
     earlier = Window.partitionBy("source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,12 +90,11 @@ def take_words(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
         Window.partitionBy("source", "_run").orderBy("_draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
     start = F.col("_before") + F.coalesce(F.col("_inside"), F.lit(0))
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - start))
     return (
         keyed.withColumn("_inside", F.sum("size").over(inside))
         .join(runs, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_run") == F.col("_of")))
-        .withColumn("taken", F.col("_times") * F.col("size") + part)
-        .select(*sizes.columns, "source_size", "target", "taken")
+        .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - start)))
+        .select(*sizes.columns, "source_size", "target", "times", "part")
     )
 
 
@@ -98,11 +104,35 @@ def mix_sizes(sizes: DataFrame, weights: list[float], share: float, max_epochs:
     A null source is a source of its own; documents of size 0 are taken 0 times;
     repeated rows are documents of their own; an empty table gives an empty mix."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", cycled_weights(weights))
-    return take_words(sizes, fill_targets(sources, share, max_epochs), seed)
+    return take_words(sizes, fill_targets(sources, share, max_epochs), seed).withColumn(
+        "taken", F.col("times") * F.col("size") + F.col("part")
+    )
+
+
+def repeat_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0) -> DataFrame:
+    """The mix itself: documents with all their columns, repeated as the mix takes them.
+
+    Whole repetitions are whole rows.  In each source one document may be repeated in
+    part; its text then ends after the words taken.  Per source, the place of that
+    document in the seeded order tells which others come once more, so the texts stay
+    where they are.  Documents without words are left out; rows that repeat the document
+    taken in part are cut like it."""
+    mix = mix_sizes(docs.select("doc_id", "source", n_words().alias("size")), weights, share, max_epochs, seed)
+    last = F.max(F.when(F.col("part") > 0, F.struct(seeded_place(seed).alias("place"), "doc_id", "part")))
+    ends = materialize(mix.groupBy(F.col("source").alias("_source")).agg(F.max("times").alias("_times"), last.alias("_last")), "mix-ends")
+    place = seeded_place(seed)
+    is_last = (place == F.col("_last.place")) & F.col("doc_id").eqNullSafe(F.col("_last.doc_id"))
+    times = F.col("_times") + F.when(~is_last & (place <= F.col("_last.place")), 1).otherwise(0)
+    first_words = F.expr(
+        r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _last.part, '}+'), 0)"
+    )
+    texts = F.concat(F.array_repeat("text", times.cast("int")), F.when(is_last, F.array(first_words)).otherwise(F.array()))
+    found = docs.filter(n_words() > 0).join(sized_broadcast(ends), F.col("source").eqNullSafe(F.col("_source")))
+    return found.withColumn("_texts", texts).withColumn("text", F.explode("_texts")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mix that holds one and a half times all
     words, sources weighted 3, 1, 2 in turn and none repeated more than twice."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", n_words().alias("size"))
-    return mix_sizes(docs, [3.0, 1.0, 2.0], share=1.5, max_epochs=2.0).drop("source")
+    return mix_sizes(docs, [3.0, 1.0, 2.0], share=1.5, max_epochs=2.0).drop("source", "times", "part")
