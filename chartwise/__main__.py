@@ -3,6 +3,7 @@
     python -m chartwise region_profile /data/charts --format show
     spark-submit --py-files chartwise.zip chartwise/__main__.py \
         country_profile /data/charts --out /out/profile
+    python -m chartwise country_profile_csv_files /data/exports
 
 The session comes from SparkSession.builder.getOrCreate(), so spark-submit
 settings (master, memory, spark.checkpoint.dir) apply.
@@ -13,7 +14,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chartwise.plans import clusters, exports, line_profiles, markets, profiles, records, reports, totals
+from chartwise.plans import charts, clusters, exports, files, line_profiles, markets, profiles, records, reports, totals
+
+# Queries over a folder of export files (text or CSV).
+FOLDER_QUERIES = {
+    "scan_export_lines": files.scan_export_lines,
+    "scan_export_csv": files.scan_export_csv,
+    "country_profile_text_files": files.country_profile_text_files,
+    "country_profile_csv_files": files.country_profile_csv_files,
+    "country_profile_csv_files_strict": files.country_profile_csv_files_strict,
+}
 
 # Queries over a data set folder (chart_rows/chart_lines/markets parquet tables).
 QUERIES = {
@@ -59,13 +69,17 @@ QUERIES = {
     "merged_export": exports.merged_export,
     "clean_merged_export": exports.clean_merged_export,
     "country_totals_upsert": totals.country_totals_upsert,
+    "country_profile_weekly_movers": charts.country_profile_weekly_movers,
+    "track_catalog": charts.track_catalog,
+    "market_chart_runs": charts.market_chart_runs,
+    "market_track_overlap": charts.market_track_overlap,
 }
 
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="chartwise", description=__doc__.split("\n")[0])
-    parser.add_argument("query", choices=sorted(QUERIES))
-    parser.add_argument("tables_dir", help="folder holding the data set's parquet tables")
+    parser.add_argument("query", choices=sorted(QUERIES | FOLDER_QUERIES))
+    parser.add_argument("folder", help="folder of the data set's parquet tables or, for file queries, of export files")
     parser.add_argument("--out", help="write the result here (replacing earlier output)")
     parser.add_argument("--format", choices=("parquet", "csv", "show"), default=None)
     args = parser.parse_args(argv)
@@ -73,7 +87,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"chartwise {args.query}").getOrCreate()
-    result = QUERIES[args.query](spark, args.tables_dir)
+    result = (QUERIES | FOLDER_QUERIES)[args.query](spark, args.folder)
     fmt = args.format or ("parquet" if args.out else "show")
     if fmt == "show":
         result.show(50, truncate=False)

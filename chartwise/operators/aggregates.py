@@ -35,14 +35,6 @@ def group_means(df: DataFrame, keys, measures=MEASURES, with_count: bool = False
     return df.groupBy(*keys).agg(*aggs)
 
 
-def means_from_totals(totals: DataFrame, keys, measures=MEASURES, with_count=False) -> DataFrame:
-    """Turn mergeable totals (<m>_sum, n) into means."""
-    cols = [*keys, *[(F.col(f"{m}_sum") / F.col("n")).alias(f"avg_{m}") for m in measures]]
-    if with_count:
-        cols.append("n")
-    return totals.select(*cols)
-
-
 # --- exact means -----------------------------------------------------------
 #
 # A double is m * 2^(e - 52) with an integer |m| < 2^53.  m is split into
@@ -54,9 +46,6 @@ def means_from_totals(totals: DataFrame, keys, measures=MEASURES, with_count=Fal
 # totals with unbounded integers and rounds sum / n once, works on a small,
 # bounded group.
 
-# Most Python tasks used to round the small per-exponent table.
-ROUNDING_TASKS = 64
-
 
 def _two():
     return F.lit(2.0)
@@ -222,15 +211,8 @@ def _round_parts(parts: DataFrame, df: DataFrame, keys, measures) -> DataFrame:
     # The parts table is small (bounded by keys x measures x exponents); it is
     # hash-partitioned by key and sorted, so each Python call streams through
     # many keys instead of paying a call per key.
-    # The table is small, so a few Python tasks suffice however many shuffle
-    # partitions or cores the session has.
-    session = parts.sparkSession
-    n_parts = min(
-        int(session.conf.get("spark.sql.shuffle.partitions")),
-        session.sparkContext.defaultParallelism,
-        ROUNDING_TASKS,
-    )
-    ordered = parts.repartition(max(1, n_parts), *keys).sortWithinPartitions(*keys)
+    # Adaptive execution sizes the tasks of this shuffle by the table's bytes.
+    ordered = parts.repartition(*keys).sortWithinPartitions(*keys)
     return ordered.mapInPandas(combine, out_schema).select(
         *keys, *[F.col(f"avg_{m}").cast("double").alias(f"avg_{m}") for m in measures]
     )

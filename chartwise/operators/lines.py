@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartwise.functions.numbers import parse_number
@@ -27,8 +27,9 @@ from chartwise.operators.frames import freeze
 from chartwise.schema import COUNTRY_FIELD, DATE_FIELD, MEASURE_FIELDS, MEASURES, MIN_FIELDS
 
 
-def first_line(lines: DataFrame) -> str | None:
-    """Value of the first line (smallest line_no) of the first file by name.
+def first_row(lines: DataFrame) -> Row | None:
+    """The first line (smallest line_no) of the first file by name: file_name,
+    line_no, value.
 
     Three narrow lookups instead of one pass over every line's text: the
     smallest file name (reads only that column), that file's smallest line
@@ -38,7 +39,12 @@ def first_line(lines: DataFrame) -> str | None:
         return None
     in_file = lines.filter(F.col("file_name") == F.lit(first_file))
     lo = in_file.agg(F.min("line_no")).first()[0]
-    row = in_file.filter(F.col("line_no") == F.lit(lo)).select("value").first()
+    return in_file.filter(F.col("line_no") == F.lit(lo)).select("file_name", "line_no", "value").first()
+
+
+def first_line(lines: DataFrame) -> str | None:
+    """The text of the first line, normally the header."""
+    row = first_row(lines)
     return None if row is None else row["value"]
 
 

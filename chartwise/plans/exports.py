@@ -3,7 +3,7 @@
 Input order is (file_name, line_no).  The global row index comes from a
 per-file offset table (see operators.ordering), and shard numbers from
 literals, so assigning shards is a narrow projection.  Only writing the
-shards in order needs a shuffle: a range partitioning on row_index.
+shards in order needs a shuffle, by chunks of consecutive positions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.text import drop_final_cr
 from chartwise.operators.aggregates import group_means
-from chartwise.operators.lines import classify_lines, first_line, good_lines, header_matches
+from chartwise.operators.lines import classify_lines, first_line, first_row, good_lines, header_matches
 from chartwise.operators.ordering import with_row_index
 from chartwise.operators.sharding import assign_shards, shards_present
 from chartwise.session import materialize
@@ -78,16 +78,20 @@ def run_clean_merge_and_shard(spark: SparkSession, tables_dir: str, out_path: st
 
 
 def shard_manifest(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
-    """Per non-empty shard: line count, row bounds, first and last line."""
-    shards = merge_and_shard(spark, tables_dir, n)
-    pos = F.struct("row_index", "file_name", "line_no")
-    return shards.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min(pos).alias("_first"),
-        F.max(pos).alias("_last"),
+    """Per non-empty shard: line count, row bounds, first and last line.
+
+    Positions are dense, so the bounds follow from the number of lines; only the
+    lines at the bounds are looked up."""
+    shards, n_rows = shard_lines(_lines(spark, tables_dir), n, "last")
+    size = n_rows // n
+    starts = [size * k for k in range(n)] if size else [0]
+    ends = sorted({*starts, *(start - 1 for start in starts[1:]), n_rows - 1})
+    edge = F.struct("row_index", "file_name", "line_no")
+    return shards.filter(F.col("row_index").isin(ends)).groupBy("shard").agg(
+        F.min(edge).alias("_first"), F.max(edge).alias("_last")
     ).select(
         "shard",
-        "n_lines",
+        (F.col("_last.row_index") - F.col("_first.row_index") + 1).alias("n_lines"),
         F.col("_first.row_index").alias("first_row"),
         F.col("_last.row_index").alias("last_row"),
         F.col("_first.file_name").alias("first_file"),
@@ -109,34 +113,38 @@ def country_profile_per_shard(spark: SparkSession, tables_dir: str, n: int = 4)
 def merged_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One header line at row_index 0, then every non-header line in order."""
     lines = _lines(spark, tables_dir)
-    header = first_line(lines)
-    body, _ = with_row_index(lines.filter(~header_matches(F.col("value"), header)))
-    return _with_header_row(spark, lines, body, header)
+    first = first_row(lines)
+    body = lines.filter(~header_matches(F.col("value"), first and first["value"]))
+    return _with_header_row(first, body)
 
 
-def _with_header_row(spark, lines, body, header) -> DataFrame:
-    first = (
-        lines.agg(F.min_by(F.struct("file_name", "line_no"), F.struct("file_name", "line_no")).alias("k"))
-        .select(F.lit(0).cast("long").alias("row_index"), "k.file_name", "k.line_no",
-                F.lit(header).alias("value"))
-        .filter(F.col("file_name").isNotNull())
-    )
-    shifted = body.select((F.col("row_index") + 1).alias("row_index"), "file_name", "line_no", "value")
-    return first.unionByName(shifted)
+def _with_header_row(first, body: DataFrame) -> DataFrame:
+    """The header at row_index 0, then body in order; nothing without a header."""
+    indexed, _ = with_row_index(body)
+    shifted = indexed.select((F.col("row_index") + 1).alias("row_index"), "file_name", "line_no", "value")
+    heads = [] if first is None else [(0, first["file_name"], first["line_no"], first["value"])]
+    spark = body.sparkSession
+    return spark.createDataFrame(heads, "row_index bigint, file_name string, line_no bigint, value string").unionByName(shifted)
+
+
+def _clean_lines(lines: DataFrame, header: str | None) -> DataFrame:
+    """The lines the profiles can use, without a final CR."""
+    good = good_lines(classify_lines(lines, header))
+    return good.select("file_name", "line_no", drop_final_cr(F.col("value")).alias("value"))
 
 
-def clean_merged_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_merged_export(spark: SparkSession, tables_dir: str, write_once: bool = False) -> DataFrame:
     """The header, then only the lines the profiles can use (final CR
-    removed), in order; the rest is what run_clean_merged_export quarantines."""
+    removed), in order; the rest is what run_merged_export quarantines.
+
+    Numbering the lines reads them more than once.  write_once parses them once
+    into a work table first, which pays when the result is written out."""
     lines = _lines(spark, tables_dir)
-    header = first_line(lines)
-    good = good_lines(classify_lines(lines, header)).select(
-        "file_name", "line_no", drop_final_cr(F.col("value")).alias("value")
-    )
-    # Numbering the good lines reads them several times (counts, then the
-    # numbering itself); write them once so each line is parsed only once.
-    body, _ = with_row_index(materialize(good, "good-lines"))
-    return _with_header_row(spark, lines, body, header)
+    first = first_row(lines)
+    good = _clean_lines(lines, first and first["value"])
+    if first is not None:
+        first = {**first.asDict(), "value": first["value"].removesuffix("\r")}
+    return _with_header_row(first, materialize(good, "good-lines") if write_once else good)
 
 
 def run_merged_export(spark: SparkSession, tables_dir: str, out_path: str, clean: bool = False,
@@ -145,7 +153,7 @@ def run_merged_export(spark: SparkSession, tables_dir: str, out_path: str, clean
     from chartwise.plans.line_profiles import quarantine_of
     from chartwise.sources.sinks import write_ordered_lines, write_table
 
-    merged = clean_merged_export(spark, tables_dir) if clean else merged_export(spark, tables_dir)
+    merged = clean_merged_export(spark, tables_dir, write_once=True) if clean else merged_export(spark, tables_dir)
     write_ordered_lines(merged, out_path)
     if clean and quarantine_path:
         lines = _lines(spark, tables_dir)

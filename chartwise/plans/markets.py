@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators.joins import sized_broadcast
-from chartwise.operators.records import measures_are_numbers, normalized_key, parsed_measures
+from chartwise.operators.records import normalized_key, parsed_all_numbers, with_parsed_measures
 from chartwise.plans.sql_rules import all_numbers_sql, number_sql, trim_sql
 from chartwise.schema import MEASURES
 from chartwise.sources.tables import load_table
 
+
 def region_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-weighted means of the five measures per market region."""
     rows = load_table(spark, tables_dir, "chart_rows")
     markets = load_table(spark, tables_dir, "markets").select("market_id", "country_code", "region")
-    kept = rows.filter(F.col("country").isNotNull() & measures_are_numbers()).select(
-        normalized_key(F.col("country")).alias("code"), *parsed_measures()
-    )
+    keyed = rows.filter(F.col("country").isNotNull()).withColumn("code", normalized_key(F.col("country")))
+    kept = with_parsed_measures(keyed, ["code"]).filter(parsed_all_numbers())
     per_code = kept.groupBy("code").agg(
         *[F.sum(m).alias(f"{m}_sum") for m in MEASURES], F.count(F.lit(1)).alias("n")
     )

@@ -3,59 +3,65 @@
 The stored table holds mergeable totals (five sums and a count per trimmed
 country).  Merging a batch is a full outer join of the stored totals with the
 batch's totals, both one row per key, then a rewrite of that small table as
-a new version.  A ledger records which batches were merged, so merging a
-batch again (after a restart, say) changes nothing.  The batch's own lines
-are only ever aggregated, never joined.
+a new version.  Next to each version stand the names of the files it added.  A file
+is merged once: later batches leave out the files that any committed version names,
+however the batches are cut.
+
+A version counts only once the ledger lists it.  A job that stops before that leaves
+an unlisted version behind, which the next merge replaces.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators.lines import first_line
 from chartwise.plans.line_profiles import line_totals
 from chartwise.schema import MEASURES
-from chartwise.session import fresh_folder
+from chartwise.session import fresh_folder, path_exists
 from chartwise.sources.tables import load_table
 
 TOTAL_COLUMNS = ("country", *[f"{m}_sum" for m in MEASURES], "n")
 
 
-def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/ledger")
-    except Exception:
+def latest_version(spark: SparkSession, store: str) -> int | None:
+    """The last committed version; None for a store that does not exist yet.  A
+    ledger that cannot be read is an error, never an empty store."""
+    if not path_exists(spark, f"{store}/ledger"):
         return None
+    return spark.read.schema("version bigint").parquet(f"{store}/ledger").agg(F.max("version")).first()[0]
 
 
 def stored_totals(spark: SparkSession, store: str) -> DataFrame:
     """The latest version of the stored totals (empty if none yet)."""
-    ledger = _ledger(spark, store)
-    if ledger is None:
+    version = latest_version(spark, store)
+    if version is None:
         return spark.createDataFrame(
             [], "country string, " + ", ".join(f"{m}_sum double" for m in MEASURES) + ", n bigint"
         )
-    version = ledger.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{store}/v={version}")
+    return spark.read.parquet(f"{store}/totals/v={version}")
 
 
-def batch_key(file_names) -> str:
-    """Identity of a batch: a digest of its sorted file names."""
-    return hashlib.sha256("\n".join(sorted(file_names)).encode()).hexdigest()
+def merged_files(spark: SparkSession, store: str) -> DataFrame:
+    """The names of all files merged so far."""
+    version = latest_version(spark, store)
+    if version is None:
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.parquet(f"{store}/files").filter(F.col("v") <= version).select("file_name")
 
 
-def merge_batch(spark: SparkSession, store: str, lines: DataFrame, header: str | None,
-                key: str) -> bool:
-    """Merge one batch of export lines into the store; False if already merged."""
-    ledger = _ledger(spark, store)
-    if ledger is not None and ledger.filter(F.col("batch") == key).limit(1).count() > 0:
+def merge_batch(spark: SparkSession, store: str, lines: DataFrame, header: str | None) -> bool:
+    """Merge the export files of a batch that are not merged yet; False if all are."""
+    new_files = lines.select("file_name").distinct().join(merged_files(spark, store), "file_name", "left_anti")
+    last = latest_version(spark, store)
+    version = 0 if last is None else last + 1
+    new_files.write.mode("overwrite").parquet(f"{store}/files/v={version}")
+    new_files = spark.read.parquet(f"{store}/files/v={version}")
+    if new_files.isEmpty():
         return False
-    version = 0 if ledger is None else int(ledger.agg(F.max("version")).first()[0]) + 1
     old = stored_totals(spark, store).alias("o")
-    new = line_totals(lines, header).alias("b")
+    new = line_totals(lines.join(new_files, "file_name", "left_semi"), header).alias("b")
     merged = old.join(new, F.col("o.country") == F.col("b.country"), "full_outer").select(
         F.coalesce("o.country", "b.country").alias("country"),
         *[
@@ -64,10 +70,8 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, header: str |
         ],
         (F.coalesce("o.n", F.lit(0)) + F.coalesce("b.n", F.lit(0))).cast("long").alias("n"),
     )
-    merged.write.mode("overwrite").parquet(f"{store}/v={version}")
-    spark.createDataFrame([(key, version)], "batch string, version bigint").write.mode("append").parquet(
-        f"{store}/ledger"
-    )
+    merged.write.mode("overwrite").parquet(f"{store}/totals/v={version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{store}/ledger")
     return True
 
 
@@ -79,15 +83,11 @@ def country_totals_upsert(spark: SparkSession, tables_dir: str, cutoff=None,
     default cutoff is the median landing time of the files."""
     lines = load_table(spark, tables_dir, "chart_lines")
     header = first_line(lines)
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     if cutoff is None:
+        files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
         cutoff = files.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
     store = store or fresh_folder(spark, "country-totals")
-    for early in (True, False):
-        cond = F.col("landed_at") < F.lit(cutoff)
-        chosen = files.filter(cond if early else ~cond)
-        names = [r["file_name"] for r in chosen.select("file_name").collect()]
-        if names:
-            batch = lines.join(chosen.select("file_name"), "file_name", "left_semi")
-            merge_batch(spark, store, batch, header, batch_key(names))
+    early = F.coalesce(F.col("landed_at") < F.lit(cutoff), F.lit(False))
+    for batch in (lines.filter(early), lines.filter(~early)):
+        merge_batch(spark, store, batch, header)
     return stored_totals(spark, store).select(*TOTAL_COLUMNS)

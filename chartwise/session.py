@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder and fresh work folders."""
+"""Session-level helpers: shared work folders and tables written once."""
 
 from __future__ import annotations
 
@@ -7,41 +7,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, or None if unset."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or None
-
-
-def require_checkpoint_root(spark: SparkSession) -> str:
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "No checkpoint folder is configured; set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
-    return root
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for work tables: the one that spark.checkpoint.dir or
+    SparkContext.setCheckpointDir names, else the session's warehouse.  Both are
+    reached by the driver and by every executor; no machine-local folder is used."""
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path below the shared checkpoint folder.
+    """A new, unused path below the shared work folder."""
+    return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
-    On a local master with no checkpoint folder configured (a single machine,
-    so every task sees the same disk) a new local temporary folder is used."""
-    root = checkpoint_root(spark)
-    if root is None and spark.sparkContext.master.startswith("local"):
-        import tempfile
 
-        root = tempfile.mkdtemp(prefix="chartwise-")
-    if root is None:
-        root = require_checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write a DataFrame once as parquet below the shared checkpoint folder
+    """Write a DataFrame once as parquet below the shared work folder
     and read it back, cutting its lineage.  Later passes read the written
     rows instead of recomputing an expensive parse; the table survives lost
     executors because it lives in shared storage."""

@@ -23,24 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartwise.functions.text import drop_final_cr
 from chartwise.operators.lines import bad_lines, classify_lines, good_lines
 from chartwise.schema import DEFAULT_HEADER, MEASURES
+from chartwise.session import path_exists
 from chartwise.sources.text_files import number_lines
 
+# Files taken into one micro-batch at most; every start function takes another number.
+FILES_PER_BATCH = 1000
+
 LANDED_COLUMNS = (
     "file_name", "line_no", "track_id", "name", "artists", "country", "snapshot_date",
     "duration_ms", "energy", "loudness", "speechiness", "tempo",
 )
 
 
-def line_stream(spark: SparkSession, incoming: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, incoming: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming text lines of the files landing in `incoming`, oldest first."""
     return (
         spark.readStream.format("text")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .load(incoming)
-        .select("value", "_metadata")
+        .select(drop_final_cr(F.col("value")).alias("value"), "_metadata")
     )
 
 
@@ -50,7 +56,7 @@ def _trigger(writer, available_now: bool):
 
 def start_landing(spark: SparkSession, incoming: str, table: str, quarantine: str,
                   checkpoint: str, header: str = DEFAULT_HEADER,
-                  available_now: bool = False) -> StreamingQuery:
+                  available_now: bool = False, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Land good lines as typed rows in `table`; bad lines, with file and line
     number, in `quarantine`.  Both are folders of batch_id=<n> parts."""
 
@@ -67,7 +73,7 @@ def start_landing(spark: SparkSession, incoming: str, table: str, quarantine: st
         ).parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
-    writer = line_stream(spark, incoming).writeStream.foreachBatch(land).option(
+    writer = line_stream(spark, incoming, files_per_batch).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, available_now).start()
@@ -77,26 +83,20 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*LANDED_COLUMNS)
 
 
-# State partitions used when a profile query first starts.  The state holds
-# one small row per key (country, or country and day), so a few dozen
-# partitions serve many thousands of keys; every micro-batch runs one task per
-# state partition, so more only adds overhead.
-DEFAULT_STATE_PARTITIONS = 64
-
-
 def start_profile(spark: SparkSession, incoming: str, updates: str, quarantine: str | None,
                   checkpoint: str, keys=("country",), header: str = DEFAULT_HEADER,
-                  available_now: bool = False, state_partitions: int | None = None) -> list[StreamingQuery]:
+                  available_now: bool = False, state_partitions: int | None = None,
+                  files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
     """Keep five-measure totals per key up to date as files land.
 
     Returns the running queries: the totals (update mode; each batch's changed
     keys go to updates/batch_id=<n>) and, if asked, the bad-line quarantine.
 
     state_partitions sets the number of state-store partitions when the query
-    first starts (default: at most DEFAULT_STATE_PARTITIONS, and no more than
-    the session's shuffle partitions or cores); a restart keeps the number
-    recorded in its checkpoint."""
-    lines = line_stream(spark, incoming).select("value", F.col("_metadata.file_name").alias("file_name"))
+    first starts (default: the session's shuffle partitions); a restart keeps the
+    number recorded in its checkpoint.  State holds one small row per key, so a few
+    partitions serve many thousands of keys."""
+    lines = line_stream(spark, incoming, files_per_batch).select("value", F.col("_metadata.file_name").alias("file_name"))
     classified = classify_lines(lines, header)
     totals = good_lines(classified).groupBy(*keys).agg(
         *[F.sum(m).alias(f"{m}_sum") for m in MEASURES], F.count(F.lit(1)).alias("n")
@@ -107,16 +107,10 @@ def start_profile(spark: SparkSession, incoming: str, updates: str, quarantine:
             f"{updates}/batch_id={batch_id}"
         )
 
-    if state_partitions is None:
-        state_partitions = min(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-            DEFAULT_STATE_PARTITIONS,
-        )
     # A streaming query copies the session's settings when it starts, so the
     # setting is changed only around start() and then put back.
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, state_partitions)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
     try:
         queries = [
             _trigger(
@@ -155,7 +149,7 @@ def read_profile(spark: SparkSession, updates: str, keys=("country",), with_coun
 
 
 def start_sharded_landing(spark: SparkSession, incoming: str, landed: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Land lines with a permanent global row index while files arrive.
 
     Each micro-batch numbers its own lines in (file_name, line_no) order and
@@ -170,10 +164,7 @@ def start_sharded_landing(spark: SparkSession, incoming: str, landed: str, check
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         lines = number_lines(batch)
-        try:
-            ledger = spark.read.parquet(ledger_path)
-        except Exception:
-            ledger = None
+        ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
         mine = None if ledger is None else ledger.filter(F.col("batch_id") == batch_id).collect()
         if mine:
             offset = int(mine[0]["offset"])
@@ -191,7 +182,7 @@ def start_sharded_landing(spark: SparkSession, incoming: str, landed: str, check
             ).parquet(ledger_path)
         batch.unpersist()
 
-    writer = line_stream(spark, incoming).writeStream.foreachBatch(land).option(
+    writer = line_stream(spark, incoming, files_per_batch).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, available_now).start()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from chartwise.__main__ import QUERIES, main
+from chartwise.__main__ import FOLDER_QUERIES, QUERIES, main
 from chartwise.plans import profiles
 from tests.conftest import assert_same_rows
 
@@ -16,5 +16,13 @@ def test_cli_writes_parquet(spark, sf0001, workdir):
     assert_same_rows(got, [tuple(r) for r in profiles.country_profile(spark, sf0001).collect()])
 
 
-def test_cli_lists_every_table_query():
-    assert len(QUERIES) == 42 and all(callable(f) for f in QUERIES.values())
+def test_cli_runs_folder_queries(spark, workdir, capsys):
+    os.mkdir(os.path.join(workdir, "exports"))
+    with open(os.path.join(workdir, "exports", "a.csv"), "w") as f:
+        f.write("first\nsecond\n")
+    assert main(["scan_export_lines", os.path.join(workdir, "exports"), "--format", "show"]) == 0
+    assert "second" in capsys.readouterr().out
+
+
+def test_cli_lists_queries_by_their_names():
+    assert all(name == query.__name__ for name, query in (QUERIES | FOLDER_QUERIES).items())

@@ -196,11 +196,28 @@ def test_report_text_on_golden_rows(spark):
     assert [r.line for r in listing] == ["Energy:", " IE : 5.0E-4", "US: 0.625"]
 
 
-def test_clusters_cover_every_country(spark, sf0001):
+def test_clusters_separate_two_kinds_of_markets(spark):
+    # Made-up records: quiet, slow markets and loud, fast ones, with padded and
+    # lower-case spellings, a NaN, and a market without any usable energy.
+    quiet, loud = ("100000", "0.1", "-20", "0.1", "60"), ("300000", "0.9", "-2", "0.4", "180")
+    rows = [(key, *values) for keys, values in ((("AA", " aa", "BB", "CC"), quiet), (("DD", "dd\t", "EE", "FF"), loud)) for key in keys]
+    rows += [("DD", "300000", "NaN", "-2", "0.4", "180"), ("GG", "1", "x", "1", "1", "1"), ("country", *quiet), ("", *loud)]
+    table = spark.createDataFrame(rows, "country string, duration_ms string, energy string, loudness string, speechiness string, tempo string")
+    got = {r["country"]: r["cluster"] for r in clusters.cluster_profiles(clusters.market_means(table), k=2).collect()}
+    assert set(got) == {"AA", "BB", "CC", "DD", "EE", "FF", "GG"} and got["GG"] is None
+    assert got["AA"] == got["BB"] == got["CC"] != got["DD"] == got["EE"] == got["FF"]
+
+
+def test_every_market_gets_a_cluster(spark, sf0001):
     got = clusters.country_profile_clusters(spark, sf0001).collect()
-    prof = profiles.country_profile(spark, sf0001).collect()
-    assert sorted(r.country for r in got) == sorted(r.country for r in prof)
-    assert all(r.cluster is None or 0 <= r.cluster < 4 for r in got)
+    codes = {r.country.strip().upper() for r in profiles.country_profile(spark, sf0001).collect()}
+    assert sorted(r.country for r in got) == sorted(codes)
+    assert all(0 <= r.cluster < 4 for r in got)
+
+
+def test_profile_is_sorted_by_country(spark, sf0001):
+    got = [r.country for r in profiles.country_profile(spark, sf0001).collect()]
+    assert len(got) > 20 and got == sorted(got)
 
 
 def test_totals_merge_law(spark, odd):
