@@ -31,8 +31,6 @@ from chartwise.operators.joins import sized_broadcast
 from chartwise.session import materialize
 
 SEED_BYTES = 16
-# Window starts in a block, level by level.
-BLOCK_STARTS = (128, 16, 1)
 # The low bits hold a seed's place, the high bits its hash.
 _PLACE_BITS = np.uint64(30)
 _BYTE_VALUE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
@@ -76,6 +74,12 @@ class Strings:
         return (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
+def block_levels(window: int) -> list[int]:
+    """Window starts in a block, level by level: a third of a window, then ever fewer.
+    The first core is two thirds of a window long, the last is the window itself."""
+    return sorted({max(1, window // 3), max(1, window // 25), 1}, reverse=True)
+
+
 def find_blocks(data: np.ndarray, bounds: np.ndarray, ranges: list | None, window: int, starts: int) -> dict[str, np.ndarray]:
     """Blocks of at most `starts` neighbouring windows within texts.
 
@@ -158,12 +162,13 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """(key, spans) for the texts that hold repeated windows: the maximal runs of bytes
     (begin, end) that such windows cover, in order."""
-    found = materialize(judge_blocks(rank_blocks(texts, window, BLOCK_STARTS[0])), "judged-windows")
+    largest, *smaller = block_levels(window)
+    found = materialize(judge_blocks(rank_blocks(texts, window, largest)), "judged-windows")
     repeats, open_ranges = found.filter("done"), found.filter("again")
     # The texts that later levels read are set aside once.
     keys = sized_broadcast(open_ranges.select("key").distinct())
     texts = materialize(texts.join(keys, "key", "left_semi"), "open-texts")
-    for starts in BLOCK_STARTS[1:]:
+    for starts in smaller:
         ranges = open_ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
         found = judge_blocks(rank_blocks(texts.join(ranges, "key").select("key", "text", "ranges"), window, starts))
         found = materialize(found, "judged-windows")
@@ -187,7 +192,10 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     spans are the removed runs and kept the remaining bytes.  Occurrences may overlap and
     may lie in one document; none crosses documents.  A null text is an empty one; shorter
     texts than the window stay whole; repeated rows count as documents, so a long text
-    that comes twice loses all its bytes.  Other columns are ignored."""
+    that comes twice loses all its bytes.  Other columns are ignored.  A window has at
+    least twice the length of a seed, 32 bytes."""
+    if window < 2 * SEED_BYTES:
+        raise ValueError(f"window must be at least {2 * SEED_BYTES} bytes")
     rows = id_and_text(docs, id_col, text_col).withColumnRenamed(text_col, "text")
     rows = rows.withColumn("key", F.xxhash64(id_col, "text"))
     spans = materialize(repeated_spans(rows.select("key", "text"), window), "repeated-spans")
