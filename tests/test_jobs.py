@@ -84,3 +84,27 @@ def test_other_write_jobs(spark, sf0001, workdir):
     assert dedup.count() == dedup.distinct().count()
     lines_report = reports.run_country_report_lines(spark, sf0001, os.path.join(workdir, "rl"))
     assert sorted(read_text_parts(os.path.join(workdir, "rl"))) == sorted(r.line for r in lines_report.collect())
+
+
+def test_report_job_keeps_country_order(spark, sf0001, workdir):
+    report = reports.run_country_report(spark, sf0001, os.path.join(workdir, "report"))
+    want = [r.line for r in report.orderBy("position").collect()]
+    assert len(want) > 20 and read_text_parts(os.path.join(workdir, "report")) == want
+
+
+def test_shards_without_lines_still_get_a_folder(spark, workdir):
+    # Three lines cannot fill four shards; all of them are remainder and left out.
+    lines = spark.createDataFrame([("f", i, f"v{i}") for i in range(3)], "file_name string, line_no bigint, value string")
+    lines.write.parquet(os.path.join(workdir, "chart_lines.parquet"))
+    exports.run_merge_and_shard(spark, workdir, os.path.join(workdir, "out"), remainder="drop")
+    assert sorted(d for d in os.listdir(os.path.join(workdir, "out")) if d.startswith("shard=")) == [f"shard={k}" for k in range(1, 5)]
+
+
+def test_track_catalog_job_loses_no_entry(spark, sf0001, workdir):
+    from chartwise.plans import charts
+
+    tracks = charts.run_track_catalog(spark, sf0001, workdir)
+    entries = spark.read.parquet(os.path.join(workdir, "entries"))
+    assert entries.columns == ["track_id", "daily_rank", "daily_movement", "weekly_movement", "country", "snapshot_date", "popularity"]
+    assert entries.count() == tracks.agg({"n_rows": "sum"}).first()[0]
+    assert entries.join(tracks, "track_id", "left_anti").count() == 0
