@@ -63,16 +63,29 @@ LABELERS = ("form", "gazetteer", "context")
 CONTEXT_CHARS = 40
 
 
-def find_all(text: str, kind: str, pattern: str) -> Column:
-    """All leftmost non-overlapping matches: array of (kind, start, end, value, before).
+SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
+# Spans are listed in runs of this many, since a growing array is copied at every step.
+RUN_SPANS = 256
+
+
+def _matches(text: str, kind: str, pattern: str) -> Column:
+    """All leftmost non-overlapping matches; null for a text that cannot hold any."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(F.contains(F.col(text), F.lit(NEEDS[kind])), hits) if kind in NEEDS else hits
+
+
+def _pieces(text: str, hits: str, pattern: str) -> Column:
+    """Every match with the piece of text before it.  Only texts with a match are split;
+    the piece after the last match has no match of its own."""
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.col(hits).alias("hit"))
+    return F.when(F.size(hits) > 0, F.filter(pieces, lambda piece: piece["hit"].isNotNull()))
+
+
+def _spans(kind: str, pieces: str) -> Column:
+    """Array of (kind, start, end, value, before).
 
     Positions count characters and end is exclusive.  They follow from the lengths of
     the matches and of the pieces between them, summed from the left."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    if kind in NEEDS:
-        hits = F.when(F.contains(F.col(text), F.lit(NEEDS[kind])), hits)
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string>>)")
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -83,10 +96,20 @@ def find_all(text: str, kind: str, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    # The piece after the last match has no match of its own.
-    whole = F.filter(pieces, lambda piece: piece["hit"].isNotNull())
-    found = F.aggregate(whole, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
-    return F.when(F.size(hits) > 0, found).otherwise(none)
+    def add_run(state: Column, run: Column) -> Column:
+        part = F.slice(pieces, run * RUN_SPANS + 1, F.lit(RUN_SPANS))
+        begin = F.struct(state["last"]["at"].alias("at"), none.alias("spans"))
+        return F.struct(
+            F.aggregate(part, begin, add).alias("last"), F.concat(state["done"], F.array(state["last"]["spans"])).alias("done")
+        )
+
+    none = F.expr(f"cast(array() as {SPANS})")
+    runs = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / RUN_SPANS).cast("int"))
+    start = F.struct(
+        F.struct(F.lit(0).alias("at"), none.alias("spans")).alias("last"), F.expr(f"cast(array() as array<{SPANS}>)").alias("done")
+    )
+    found = F.aggregate(runs, start, add_run, lambda state: F.flatten(F.concat(state["done"], F.array(state["last"]["spans"]))))
+    return F.when(F.size(pieces) > 0, found).otherwise(none)
 
 
 def is_valid(span: Column) -> Column:
@@ -103,8 +126,11 @@ def is_valid(span: Column) -> Column:
 def propose_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id_col, base, extra): the valid base spans and the weaker ones, by kind, then start."""
     rows = id_and_text(docs, id_col, text_col)
-    every = {k: find_all(text_col, k, p) for k, p in (BASE_PATTERNS | EXTRA_PATTERNS).items()}
-    rows = rows.select(id_col, *(spans.alias(f"_{kind}") for kind, spans in every.items()))
+    patterns = BASE_PATTERNS | EXTRA_PATTERNS
+    # One projection per step, so that no search runs twice.
+    rows = rows.select(id_col, text_col, *(_matches(text_col, kind, p).alias(f"_{kind}") for kind, p in patterns.items()))
+    rows = rows.select(id_col, *(_pieces(text_col, f"_{kind}", p).alias(f"_{kind}") for kind, p in patterns.items()))
+    rows = rows.select(id_col, *(_spans(kind, f"_{kind}").alias(f"_{kind}") for kind in patterns))
     return rows.select(
         id_col,
         F.concat(*(F.filter(f"_{kind}", is_valid) for kind in BASE_PATTERNS)).alias("base"),
