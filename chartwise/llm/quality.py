@@ -63,6 +63,9 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     visible = data > 32
     begins = visible.copy()
     begins[1:] &= ~visible[:-1]
+    # A text's first word is its own, whatever text stands before it in the batch.
+    heads = first[sizes > 0]
+    begins[heads] = visible[heads]
     words = np.flatnonzero(begins)
     if len(words):
         sums, home = np.add.reduceat(_WORD_SUMS[data], words), passage_of[words]

@@ -55,7 +55,7 @@ def test_cuts_equal_a_table_of_all_windows(spark, window, length):
 
 
 def test_repeated_rows_and_empty_tables(spark):
-    text = "".join(random.Random(1).choice("abcdef") for _ in range(100))
+    text = "".join(random.Random(1).choices("abcdef", k=100))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[:50]), (2, text[::-1])], "doc_id long, text string")
     kept = sorted((r["doc_id"] or 0, len(r["kept"])) for r in repeats.remove_repeats(docs, 40).collect())
     assert kept == [(0, 0), (1, 0), (1, 0), (2, 100)]
