@@ -133,8 +133,10 @@ def rank_blocks(texts: DataFrame, window: int, starts: int) -> DataFrame:
 
 
 def repeated(blocks: DataFrame, rank: str) -> DataFrame:
-    """The blocks whose rank occurs more than once."""
-    return blocks.join(blocks.groupBy(rank).count().filter("count > 1").select(rank), rank, "left_semi")
+    """The blocks whose rank occurs more than once.  The ranks are written first, so
+    that Spark can split the blocks of a very common one over several tasks."""
+    ranks = materialize(blocks.groupBy(rank).count().filter("count > 1").select(rank), "repeated-ranks")
+    return blocks.join(ranks, rank, "left_semi")
 
 
 def judge_blocks(blocks: DataFrame) -> DataFrame:
