@@ -131,6 +131,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     landed = spark.read.parquet(folder)
     text = normalised(F.col("row")[text_col])
     groups = _split_collisions(landed, stream_digests(landed, folder, files_per_batch), text)
+    # Written first, so that Spark can split the copies of one text over several tasks.
+    groups = materialize(groups, "text-groups")
     known = groups.select(F.col("_digest").alias("_of"), "_apart", "first", "copies")
     same = (F.col("_digest") == F.col("_of")) & (F.col("_apart").isNull() | (F.col("_apart") == text))
     return landed.join(known, same).select(
@@ -153,3 +155,12 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mark_copies(docs).select(
         "row.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------
+
+DOCUMENT_COPIES_SQL = (
+    "WITH n AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]+', ' ', 'g') AS t FROM documents) "
+    "SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, "
+    "doc_id = min(doc_id) OVER same AS kept, sha256(t) AS text_sha256 FROM n WINDOW same AS (PARTITION BY t)"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import duckdb
 from pyspark.sql import functions as F
 
 from chartwise.llm import stream_dedup
@@ -52,5 +53,12 @@ def test_texts_that_only_share_a_digest_stay_apart(spark):
     assert marks(found) == expected(ROWS)
 
 
+def test_documents_match_reference_sql(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{odd}/documents.parquet')")
+    want = con.execute(stream_dedup.DOCUMENT_COPIES_SQL).fetchall()
+    assert sorted(tuple(r) for r in stream_dedup.document_copies(spark, odd).collect()) == sorted(want)
+
+
 def test_empty_table(spark):
     assert stream_dedup.mark_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
