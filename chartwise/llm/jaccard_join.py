@@ -35,7 +35,7 @@ _DRAWS = mix(np.arange(1, BANDS * BAND_WIDTH + 1, dtype=np.uint64)) | np.uint64(
 # Documents in a leaf, children of an inner node, and the most documents in one tree.
 LEAF = 64
 FAN_OUT = 8
-TREE_SIZE = 4096
+TREE_SIZE = 2048
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -170,6 +170,8 @@ def candidate_pairs(members: DataFrame, percent: int, forest: bool) -> DataFrame
     parts = members.groupBy("key").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
     ).filter("n > 1 and low != high").select("key", F.ceil(F.col("n") / (TREE_SIZE // 2)).cast("int").alias("parts"))
+    # Written first, so that Spark can split the rows of a very common key over several tasks.
+    parts = materialize(parts, "tree-parts")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("parts") - F.lit(1))))
     rows = members.join(parts, "key").withColumn("own", own).withColumn("other", other)

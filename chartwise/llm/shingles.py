@@ -18,7 +18,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 # Words are hashed in runs of about this many bytes; a longer word makes its run longer.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     steps = np.full(count, _BASE), np.full(count, _BASE_INVERSE)
@@ -64,7 +64,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     sums = np.empty(len(words), np.uint64)
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         run, inside = data[words[start] : ends[end]], words[start:end] - words[start]
-        powers, inverses = _powers(1 << int(len(run)).bit_length())
+        powers, inverses = _powers(max(2 * RUN_BYTES, 1 << int(len(run)).bit_length()))
         sums[start:end] = np.add.reduceat(_BYTE_VALUE[run] * powers[: len(run)], inside) * inverses[inside]
     return mix(sums), np.searchsorted(words, bounds)
 
