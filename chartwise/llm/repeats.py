@@ -150,12 +150,13 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
     alive = materialize(repeated(blocks, "half").withColumn("rank", F.xxhash64("half", "rest")), "half-cores")
     alive = materialize(repeated(alive, "rank").select("rank", "key", "first", "last", "whole"), "full-cores")
     wholes = alive.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("one"))
-    judged = alive.join(wholes.filter("n > 1"), "whole", "left").select(
+    wholes = materialize(wholes.filter("n > 1").select("whole", "one"), "repeated-wholes")
+    judged = alive.join(wholes, "whole", "left").select(
         "rank", "key", "first", "last", F.col("one").isNotNull().alias("done"),
         F.coalesce(F.col("one") == F.struct("key", "first"), F.lit(True)).alias("again"),
     )
     judged = materialize(judged.distinct(), "judged-blocks")
-    unsure = judged.filter("not done").select("rank", F.lit(True).alias("unsure")).distinct()
+    unsure = materialize(judged.filter("not done").select("rank", F.lit(True).alias("unsure")).distinct(), "unsure-ranks")
     return judged.join(unsure, "rank", "left").select(
         "key", "first", "last", "done", (F.col("again") & F.coalesce("unsure", F.lit(False))).alias("again")
     )
