@@ -306,10 +306,16 @@ def _own_or(component: Column, n_shingles: Column, own: Column) -> Column:
 def drop_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of similar ones, with all their columns.
 
-    The one with the smallest identifier stays; rows that repeat it stay too."""
-    groups = similar_groups(docs, percent, width, id_col, text_col)
-    dropped = groups.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(f"`{id_col}`").eqNullSafe(F.col("_dropped")), "left_anti")
+    The one with the smallest identifier stays, null counting as the largest; rows that
+    repeat its identifier and text stay too.  Documents are told apart by identifier and
+    text together, since several may have none or share one."""
+    own, text = F.col(f"`{id_col}`"), F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+    key = F.struct(own.isNull().alias("none"), own.alias("id"), text.alias("text"))
+    groups = similar_groups(docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")), percent, width, "key", "text")
+    dropped = groups.filter(F.col("key") != F.col("component_id")).select(
+        F.col("key.id").alias("_dropped"), F.col("key.text").alias("_dropped_text")
+    ).distinct()
+    return docs.join(dropped, own.eqNullSafe(F.col("_dropped")) & (text == F.col("_dropped_text")), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
