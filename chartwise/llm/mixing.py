@@ -113,20 +113,27 @@ def repeat_documents(docs: DataFrame, weights: list[float], share: float, max_ep
     """The mix itself: documents with all their columns, repeated as the mix takes them.
 
     Whole repetitions are whole rows.  In each source one document may be repeated in
-    part; its text then ends after the words taken.  Per source, the place of that
-    document in the seeded order tells which others come once more, so the texts stay
-    where they are.  Documents without words are left out; rows that repeat the document
-    taken in part are cut like it."""
-    mix = mix_sizes(docs.select("doc_id", "source", n_words().alias("size")), weights, share, max_epochs, seed)
-    last = F.max(F.when(F.col("part") > 0, F.struct(seeded_place(seed).alias("place"), "doc_id", "part")))
-    ends = materialize(mix.groupBy(F.col("source").alias("_source")).agg(F.max("times").alias("_times"), last.alias("_last")), "mix-ends")
+    part; its text then ends after the words taken.  A source that is taken less than
+    once has no whole copy of that document, so there it comes whole or not at all,
+    whichever is nearer the target.  Per source, the place of that document in the seeded
+    order tells which others come once more, so the texts stay where they are.  Documents
+    without words are left out; rows that repeat the document taken in part are treated
+    like it."""
     place = seeded_place(seed)
+    mix = mix_sizes(docs.select("doc_id", "source", n_words().alias("size")), weights, share, max_epochs, seed)
+    spots = mix.groupBy("source", place.alias("place"), "doc_id").agg(
+        F.max("times").alias("times"), F.max("part").alias("part"), (2 * F.sum("part") >= F.sum("size")).alias("mostly")
+    )
+    last = F.max(F.when(F.col("part") > 0, F.struct("place", "doc_id", "part", "mostly")))
+    ends = materialize(spots.groupBy(F.col("source").alias("_source")).agg(F.max("times").alias("_times"), last.alias("_last")), "mix-ends")
     is_last = (place == F.col("_last.place")) & F.col("doc_id").eqNullSafe(F.col("_last.doc_id"))
-    times = F.col("_times") + F.when(~is_last & (place <= F.col("_last.place")), 1).otherwise(0)
+    in_part = is_last & (F.col("_times") > 0)
+    once_more = (place <= F.col("_last.place")) & (~is_last | (F.col("_last.mostly") & (F.col("_times") == 0)))
+    times = F.col("_times") + F.when(once_more, 1).otherwise(0)
     first_words = F.expr(
         r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _last.part, '}+'), 0)"
     )
-    texts = F.concat(F.array_repeat("text", times.cast("int")), F.when(is_last, F.array(first_words)).otherwise(F.array()))
+    texts = F.concat(F.array_repeat("text", times.cast("int")), F.when(in_part, F.array(first_words)).otherwise(F.array()))
     found = docs.filter(n_words() > 0).join(sized_broadcast(ends), F.col("source").eqNullSafe(F.col("_source")))
     return found.withColumn("_texts", texts).withColumn("text", F.explode("_texts")).select(*docs.columns)
 
