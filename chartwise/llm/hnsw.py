@@ -156,7 +156,8 @@ class SmallWorld:
 
     def audited_beam(self, least: float, recall: float = 0.99, queries: int = 512, seed: int = 1) -> int:
         """The beam width, doubled until searches find enough of what comparing with the
-        whole shard finds.  The audit's queries are stored vectors moved away until their
+        whole shard finds, on average over the queries, so that a large group of close
+        vectors counts no more than lone pairs.  The audit's queries are stored vectors moved away until their
         cosine is just above `least`, so that every one of them has something to find."""
         draw = np.random.default_rng(seed)
         picked = self.vectors[draw.integers(0, len(self.vectors), queries)]
@@ -165,10 +166,11 @@ class SmallWorld:
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         near = least + 0.1 * (1 - least)
         moved = near * picked + np.sqrt(1 - near**2) * aside
-        expected = sum(int((moved[i : i + 32] @ self.vectors.T >= least).sum()) for i in range(0, queries, 32))
+        expected = np.concatenate([(moved[i : i + 32] @ self.vectors.T >= least).sum(1) for i in range(0, queries, 32)])
         beam = self.beam
         while beam < len(self.vectors):
-            if len(self.within(moved, least, beam)[0]) >= recall * expected:
+            found = np.bincount(self.within(moved, least, beam)[0], minlength=queries)
+            if np.mean(np.minimum(found / np.maximum(expected, 1), 1)) >= recall:
                 break
             beam *= 2
         return beam

@@ -28,6 +28,21 @@ def test_graph_finds_near_vectors(n):
     assert len(set(zip(query.tolist(), hit.tolist(), strict=True))) >= 0.99 * true
 
 
+def test_audit_counts_lone_vectors_like_large_groups(monkeypatch):
+    draw = np.random.default_rng(2)
+    rows = draw.normal(size=(2000, 24))
+    rows[:1000] = rows[0] + 0.01 * draw.normal(size=(1000, 24))
+    graph = SmallWorld(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+
+    def group_only(queries, least, beam):
+        query, hit = np.nonzero(queries @ graph.vectors.T >= least)
+        crowded = np.bincount(query, minlength=len(queries))[query] > 100
+        return (query, hit) if beam > graph.beam else (query[crowded], hit[crowded])
+
+    monkeypatch.setattr(graph, "within", group_only)
+    assert graph.audited_beam(0.9) == 2 * graph.beam
+
+
 def plain_groups(vectors, least):
     """Links and smallest linked identifier of every row, by comparing all pairs."""
     usable = [i for i, v in vectors if v and None not in v and np.isfinite(v).all() and any(v)]
