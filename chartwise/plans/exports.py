@@ -133,18 +133,18 @@ def _clean_lines(lines: DataFrame, header: str | None) -> DataFrame:
     return good.select("file_name", "line_no", drop_final_cr(F.col("value")).alias("value"))
 
 
-def clean_merged_export(spark: SparkSession, tables_dir: str, write_once: bool = False) -> DataFrame:
+def clean_merged_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The header, then only the lines the profiles can use (final CR
     removed), in order; the rest is what run_merged_export quarantines.
 
-    Numbering the lines reads them more than once.  write_once parses them once
-    into a work table first, which pays when the result is written out."""
+    Numbering the lines reads them more than once, so they are parsed once into a work
+    table first."""
     lines = _lines(spark, tables_dir)
     first = first_row(lines)
     good = _clean_lines(lines, first and first["value"])
     if first is not None:
         first = {**first.asDict(), "value": first["value"].removesuffix("\r")}
-    return _with_header_row(first, materialize(good, "good-lines") if write_once else good)
+    return _with_header_row(first, materialize(good, "good-lines"))
 
 
 def run_merged_export(spark: SparkSession, tables_dir: str, out_path: str, clean: bool = False,
@@ -153,7 +153,7 @@ def run_merged_export(spark: SparkSession, tables_dir: str, out_path: str, clean
     from chartwise.plans.line_profiles import quarantine_of
     from chartwise.sources.sinks import write_ordered_lines, write_table
 
-    merged = clean_merged_export(spark, tables_dir, write_once=True) if clean else merged_export(spark, tables_dir)
+    merged = clean_merged_export(spark, tables_dir) if clean else merged_export(spark, tables_dir)
     write_ordered_lines(merged, out_path)
     if clean and quarantine_path:
         lines = _lines(spark, tables_dir)
