@@ -1,9 +1,7 @@
 """Queries that read export files from a folder, as their users run them.
 
-`folder` holds the export files (one CSV file per export).  Text scans split
-large files across tasks; CSV scans with quoted line breaks parse each file
-in one task, which is why the line-by-line profile is the one to use on very
-large files known to hold one record per line.
+`folder` holds the export files (one CSV file per export).  Text and CSV scans both
+split large files across tasks.
 """
 
 from __future__ import annotations
@@ -64,13 +62,9 @@ def run_country_profile_text_files(spark: SparkSession, folder: str, out_dir: st
     return spark.read.parquet(f"{out_dir}/profile")
 
 
-def country_profile_csv_files(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """Flagship profile of the CSV records of the export files in a folder.
-
-    multiline=False reads large files in parallel splits; it is for files known to
-    hold one record per line, such as the clean merged export."""
-    recs = scan_csv(spark, folder, multiline=multiline, numbered=False)
-    return profile_records(recs)
+def country_profile_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagship profile of the CSV records of the export files in a folder."""
+    return profile_records(scan_csv(spark, folder, numbered=False))
 
 
 def country_profile_csv_files_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,11 +81,11 @@ def country_profile_csv_files_strict(spark: SparkSession, folder: str) -> DataFr
     return materialize(group_means(kept, ["country"]), "strict-profile").orderBy("country")
 
 
-def run_country_profile_csv_files(spark: SparkSession, folder: str, out_dir: str, multiline: bool = True) -> DataFrame:
+def run_country_profile_csv_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the profile and a quarantine of records with a bad measure."""
     from chartwise.sources.sinks import write_table
 
-    recs = scan_csv(spark, folder, multiline=multiline)
+    recs = scan_csv(spark, folder)
     write_table(group_means(kept_records(recs), ["country"]), f"{out_dir}/profile")
     write_table(quarantined_records(recs), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/profile")

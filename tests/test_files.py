@@ -182,7 +182,7 @@ def test_reader_modes(spark, workdir):
     write(workdir, "b.csv", ["x,y,z", "1,2,3"])
     write(workdir, "a.csv", ["h1,h2,h3", "4,,6", "7"])
     assert first_file(spark, workdir).endswith("/a.csv")
-    plain = scan_csv(spark, workdir, columns=("p", "q", "r"), multiline=False, numbered=False)
+    plain = scan_csv(spark, workdir, columns=("p", "q", "r"), numbered=False)
     assert sorted(tuple(r) for r in plain.collect()) == sorted([
         ("a.csv", "h1", "h2", "h3"), ("a.csv", "4", "", "6"), ("a.csv", "7", None, None),
         ("b.csv", "x", "y", "z"), ("b.csv", "1", "2", "3")])
