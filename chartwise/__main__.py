@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chartwise.plans import charts, clusters, exports, files, line_profiles, markets, profiles, records, reports, totals
+from chartwise.plans import charts, clusters, exports, files, line_profiles, markets, profiles, records, reports, totals, tracks
 
 # Queries over a folder of export files (text or CSV).
 FOLDER_QUERIES = {
@@ -73,6 +73,9 @@ QUERIES = {
     "track_catalog": charts.track_catalog,
     "market_chart_runs": charts.market_chart_runs,
     "market_track_overlap": charts.market_track_overlap,
+    "market_shared_runs": charts.market_shared_runs,
+    "track_identity": tracks.track_identity,
+    "track_attribute_history": tracks.track_attribute_history,
 }
 
 

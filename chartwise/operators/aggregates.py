@@ -216,3 +216,17 @@ def _round_parts(parts: DataFrame, df: DataFrame, keys, measures) -> DataFrame:
     return ordered.mapInPandas(combine, out_schema).select(
         *keys, *[F.col(f"avg_{m}").cast("double").alias(f"avg_{m}") for m in measures]
     )
+
+
+def most_frequent_texts(rows: DataFrame, keys: list[str], columns) -> DataFrame:
+    """(keys, attribute, value): each text column's most frequent value per key.
+
+    NULL does not count, ties go to the smallest value, and a column without a value has
+    no row.  Equal combinations are counted before they are taken apart, so a key with
+    millions of rows costs a few."""
+    versions = rows.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in columns])
+    counts = versions.select(*keys, "_n", F.inline(values)).filter("value is not null")
+    counts = counts.groupBy(*keys, "attribute", "value").agg((-F.sum("_n")).alias("_less"))
+    best = counts.groupBy(*keys, "attribute").agg(F.min(F.struct("_less", "value")).alias("_best"))
+    return best.select(*keys, "attribute", F.col("_best.value").alias("value"))
