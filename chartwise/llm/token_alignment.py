@@ -28,7 +28,7 @@ from chartwise.llm.tables import id_and_text, map_batches, read_table
 from chartwise.operators.joins import sized_broadcast
 from chartwise.session import materialize
 
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 6_000_000
 # A single space between two visible characters: neither tokenizer joins across it.
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 
