@@ -14,7 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from chartwise.plans import charts, clusters, exports, files, line_profiles, markets, profiles, records, reports, totals, tracks
+from chartwise.plans import (
+    charts, clusters, exports, files, line_profiles, markets, profiles, records, reports, totals, tracks, variety,
+)
 
 # Queries over a folder of export files (text or CSV).
 FOLDER_QUERIES = {
@@ -74,6 +76,7 @@ QUERIES = {
     "market_chart_runs": charts.market_chart_runs,
     "market_track_overlap": charts.market_track_overlap,
     "market_shared_runs": charts.market_shared_runs,
+    "market_rolling_tracks": variety.market_rolling_tracks,
     "track_identity": tracks.track_identity,
     "track_attribute_history": tracks.track_attribute_history,
 }
