@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chartwise.operators.components import connected_components
 from chartwise.llm.shingles import mix, shingle_sets
-from chartwise.llm.tables import id_and_text, map_batches, read_table
+from chartwise.llm.tables import id_and_text, map_batches, read_table, unused_prefix
 from chartwise.operators.joins import sized_broadcast
 from chartwise.session import materialize
 
@@ -312,10 +312,11 @@ def drop_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
     own, text = F.col(f"`{id_col}`"), F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
     key = F.struct(own.isNull().alias("none"), own.alias("id"), text.alias("text"))
     groups = similar_groups(docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")), percent, width, "key", "text")
+    dropped_id, dropped_text = (unused_prefix(docs) + name for name in ("id", "text"))
     dropped = groups.filter(F.col("key") != F.col("component_id")).select(
-        F.col("key.id").alias("_dropped"), F.col("key.text").alias("_dropped_text")
+        F.col("key.id").alias(dropped_id), F.col("key.text").alias(dropped_text)
     ).distinct()
-    return docs.join(dropped, own.eqNullSafe(F.col("_dropped")) & (text == F.col("_dropped_text")), "left_anti")
+    return docs.join(dropped, own.eqNullSafe(F.col(dropped_id)) & (text == F.col(dropped_text)), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

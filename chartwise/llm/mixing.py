@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartwise.llm.tables import read_table
+from chartwise.llm.tables import read_table, unused_prefix
 from chartwise.operators.joins import sized_broadcast
 from chartwise.session import materialize
 
@@ -125,17 +125,20 @@ def repeat_documents(docs: DataFrame, weights: list[float], share: float, max_ep
         F.max("times").alias("times"), F.max("part").alias("part"), (2 * F.sum("part") >= F.sum("size")).alias("mostly")
     )
     last = F.max(F.when(F.col("part") > 0, F.struct("place", "doc_id", "part", "mostly")))
-    ends = materialize(spots.groupBy(F.col("source").alias("_source")).agg(F.max("times").alias("_times"), last.alias("_last")), "mix-ends")
-    is_last = (place == F.col("_last.place")) & F.col("doc_id").eqNullSafe(F.col("_last.doc_id"))
-    in_part = is_last & (F.col("_times") > 0)
-    once_more = (place <= F.col("_last.place")) & (~is_last | (F.col("_last.mostly") & (F.col("_times") == 0)))
-    times = F.col("_times") + F.when(once_more, 1).otherwise(0)
+    own = unused_prefix(docs)
+    ends = spots.groupBy(F.col("source").alias(f"{own}source")).agg(F.max("times").alias(f"{own}times"), last.alias(f"{own}last"))
+    ends = materialize(ends, "mix-ends")
+    end, whole_times = F.col(f"{own}last"), F.col(f"{own}times")
+    is_last = (place == end["place"]) & F.col("doc_id").eqNullSafe(end["doc_id"])
+    in_part = is_last & (whole_times > 0)
+    once_more = (place <= end["place"]) & (~is_last | (end["mostly"] & (whole_times == 0)))
+    times = whole_times + F.when(once_more, 1).otherwise(0)
     first_words = F.expr(
-        r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _last.part, '}+'), 0)"
+        rf"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){{', {own}last.part, '}}+'), 0)"
     )
     texts = F.concat(F.array_repeat("text", times.cast("int")), F.when(in_part, F.array(first_words)).otherwise(F.array()))
-    found = docs.filter(n_words() > 0).join(sized_broadcast(ends), F.col("source").eqNullSafe(F.col("_source")))
-    return found.withColumn("_texts", texts).withColumn("text", F.explode("_texts")).select(*docs.columns)
+    found = docs.filter(n_words() > 0).join(sized_broadcast(ends), F.col("source").eqNullSafe(F.col(f"{own}source")))
+    return found.withColumn(f"{own}texts", texts).withColumn("text", F.explode(f"{own}texts")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,7 +201,10 @@ def train_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = ACCEPT_SCORE) -> DataFrame:
-    """The documents with at least that score, with all their columns."""
+    """The documents with at least that score, with all their columns.
+
+    A null text is scored like an empty one; repeated rows get the same score and stay or
+    go together; without labels of both kinds every document stays."""
     return docs.filter(quality_score(train_model(docs, labels)) >= least)
 
 

@@ -1,10 +1,7 @@
 """Remove long strings that occur more than once, wherever they stand.
 
-Suffixes are told apart by prefix doubling: Spark groups positions by the rank of their
-prefix, drops those whose prefix is unique, and ranks the rest by the pair of that rank
-and the rank of the string that follows, until the prefix is past the threshold.
-
-Neighbouring positions share most of their prefix, so they are ranked together.  Every
+Ranking every position of every text would shuffle many times the text itself.  Here
+neighbouring positions, which share most of what follows them, are ranked together.  Every
 window of threshold length is led back to its smallest seed, a short string chosen by
 hash; equal windows have the same seed at the same place.  Windows with one seed form a
 block, which has a core, the part that all of them share, and a whole, all that they

@@ -20,6 +20,14 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias(text_col))
 
 
+def unused_prefix(df: DataFrame) -> str:
+    """A prefix that no column has, for helper columns beside a caller's own."""
+    prefix = "_"
+    while any(c.lower().startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows of about max_bytes, one row at least,
     so that what a task holds beside its input does not depend on text length."""

@@ -32,3 +32,15 @@ def test_stages_take_empty_tables(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
     assert quality.ACCEPT_SCORE == 0.3
+
+
+def test_stages_take_null_identifiers_texts_and_repeated_rows(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(120)
+    nameless = docs.limit(20).selectExpr("cast(null as bigint) doc_id", *docs.columns[1:])
+    textless = docs.limit(3).selectExpr("doc_id + 1000000 doc_id", "cast(null as string) text", "lang", "source", "n_chars")
+    docs = materialize(docs.unionByName(docs.limit(15)).unionByName(nameless).unionByName(textless), "odd-documents")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, sf0001), name.replace(" ", "-"))
+        if stage is corpus_pipeline.drop_copies:
+            assert docs.count() == docs.select("text").distinct().count()
+    assert docs.count() > 50 and docs.filter("n_tokens = 0").count() == 0

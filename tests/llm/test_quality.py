@@ -63,3 +63,10 @@ def test_without_labels_every_text_stays(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.keep_good_documents(docs, labels).count() == 2
     assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_held_out_accuracy(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality").dropna()
+    scored = quality.document_quality(spark, sf001).filter("held_out").join(labels, "doc_id")
+    right = scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")), F.count("*")).first()
+    assert right[1] > 50 and right[0] >= 0.97
