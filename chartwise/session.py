@@ -15,9 +15,22 @@ def work_root(spark: SparkSession) -> str:
     return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/work"
 
 
+# All folders of this process lie below one of its own.
+_RUN = f"run-{uuid.uuid4().hex}"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path below the shared work folder."""
-    return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path below this run's own part of the shared work folder."""
+    return f"{work_root(spark).rstrip('/')}/{_RUN}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_work_tables(spark: SparkSession) -> None:
+    """Delete the work tables that this process wrote, once its results are stored.
+
+    DataFrames that the library returned before read from them and cannot be used any
+    more.  Folders of other runs stay."""
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_root(spark).rstrip('/')}/{_RUN}")
+    own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
