@@ -19,6 +19,10 @@ SHARD_VECTORS = 200_000
 LEAST_SHARDS = 8
 # The graph works in single precision, so it looks a little below the threshold.
 MARGIN = 1e-4
+# Queries searched together, and found pairs compared together: in a large group of close
+# vectors every query finds the whole group.
+QUERIES_AT_ONCE = 256
+PAIRS_AT_ONCE = 200_000
 
 
 def is_usable(vector: Column) -> Column:
@@ -34,18 +38,53 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+class _Groups:
+    """Which of a shard's vectors belong together so far, by the place of the first."""
+
+    def __init__(self, size: int):
+        self.group = np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unite the groups of each pair.  Returns one pair of places for every two groups that
+        became one, so all calls together return fewer pairs than the shard has vectors."""
+        ends, heads = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        while True:
+            a, b = self.group[left], self.group[right]
+            apart = a != b
+            if not apart.any():
+                return np.concatenate(ends), np.concatenate(heads)
+            parent = np.arange(len(self.group))
+            np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+            moved = np.flatnonzero(parent != np.arange(len(parent)))
+            ends.append(moved)
+            heads.append(parent[moved])
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            self.group = parent[self.group]
+
+
 def _search_shards(least: float):
     """Rows come by shard, its own vectors first and then the queries."""
 
-    def pairs(graph: SmallWorld, stored: np.ndarray, ids: np.ndarray, asked: np.ndarray, by: np.ndarray, beam: int):
+    def ask(graph: SmallWorld, groups: _Groups, stored: np.ndarray, ids: np.ndarray, copies: np.ndarray,
+            asked: np.ndarray, by: np.ndarray, beam: int) -> pa.RecordBatch:
         query, hit = graph.within(asked.astype(np.float32), least - MARGIN, beam)
-        cosine = np.einsum("kd,kd->k", asked[query], stored[hit])
-        fine = (cosine >= least) & (by[query] != ids[hit])
-        a, b = by[query][fine], ids[hit][fine]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        fine = by[query] != ids[hit]
+        for start in range(0, len(query), PAIRS_AT_ONCE):
+            part = slice(start, start + PAIRS_AT_ONCE)
+            fine[part] &= np.einsum("kd,kd->k", asked[query[part]], stored[hit[part]]) >= least
+        query, hit = query[fine], hit[fine]
+        linked = np.bincount(query, copies[hit], len(by)).astype(np.int64)
+        one = np.zeros(len(by), np.int64)
+        one[query] = hit
+        ends, heads = groups.join(one[query], hit)
+        has = linked > 0
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([by[has], ids[ends]])), pa.array(np.concatenate([ids[one[has]], ids[heads]])),
+             pa.array(np.concatenate([linked[has], np.zeros(len(ends), np.int64)]))], ["node", "near", "linked"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, parts, names, graph = None, [], [], None
+        place, parts, names, counts, graph = None, [], [], [], None
         for batch in batches:
             keys = list(zip(*(batch[c].to_pylist() for c in ("length", "shard", "is_query")), strict=True))
             edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
@@ -54,31 +93,41 @@ def _search_shards(least: float):
                     continue
                 rows, (length, shard, is_query) = batch.slice(start, end - start), keys[start]
                 if (length, shard) != place:
-                    place, parts, names, graph = (length, shard), [], [], None
+                    place, parts, names, counts, graph = (length, shard), [], [], [], None
                 vectors, node = _unit(rows), rows["node"].to_numpy()
                 if not is_query:
                     parts.append(vectors)
                     names.append(node)
+                    counts.append(rows["copies"].to_numpy())
                 elif parts:
                     if graph is None:
-                        stored, ids = np.concatenate(parts), np.concatenate(names)
-                        graph = SmallWorld(stored)
+                        stored, ids, copies = np.concatenate(parts), np.concatenate(names), np.concatenate(counts)
+                        graph, groups = SmallWorld(stored), _Groups(len(stored))
                         beam = graph.audited_beam(least)
-                    yield pairs(graph, stored, ids, vectors, node, beam)
+                    for first in range(0, len(node), QUERIES_AT_ONCE):
+                        some = slice(first, first + QUERIES_AT_ONCE)
+                        yield ask(graph, groups, stored, ids, copies, vectors[some], node[some], beam)
 
     return search
 
 
-def near_pairs(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of nodes whose vectors have at least that cosine, checked in double
-    precision.  nodes has node and vector; only vectors of one length are compared."""
+def link_nodes(nodes: DataFrame, least: float) -> DataFrame:
+    """Links of every node, counted where they are found: (node, near, linked).
+
+    nodes has node, vector and copies; two nodes are linked if their vectors have one length
+    and at least that cosine, checked in double precision.  A node's links are the sum of
+    linked, which counts each neighbour's copies.  The pairs (node, near) connect exactly
+    the nodes that links connect.  There are at most two rows per node and shard, however
+    many vectors lie close together."""
     shards = max(LEAST_SHARDS, -(-nodes.count() // SHARD_VECTORS))
-    rows = nodes.select("node", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("home"))
-    stored = rows.select("length", F.col("home").alias("shard"), F.lit(False).alias("is_query"), "node", "vector")
-    asked = rows.select("length", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "node", "vector")
+    rows = nodes.select(
+        "node", "vector", "copies", F.size("vector").alias("length"), F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("home")
+    )
+    columns = ["node", "vector", "copies"]
+    stored = rows.select("length", F.col("home").alias("shard"), F.lit(False).alias("is_query"), *columns)
+    asked = rows.select("length", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), *columns)
     placed = stored.unionByName(asked).repartition(shards, "length", "shard")
-    found = placed.sortWithinPartitions("length", "shard", "is_query").mapInArrow(_search_shards(least), "a long, b long")
-    return found.distinct()
+    return placed.sortWithinPartitions("length", "shard", "is_query").mapInArrow(_search_shards(least), "node long, near long, linked long")
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -93,11 +142,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     usable = rows.filter(is_usable(F.col("vector")))
     nodes = usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    links = materialize(near_pairs(nodes, least), "near-pairs")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    weights = nodes.select(F.col("node").alias("b"), "copies")
-    others = both.join(weights, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    homes = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = materialize(link_nodes(nodes, least), "vector-links")
+    others = links.groupBy("node").agg(F.sum("linked").alias("others"))
+    homes = nodes.join(connected_components(links.select("node", "near")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = homes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = homes.join(smallest, "root").join(others, "node", "left").select(
         F.col("vector").alias("_vector"), "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
