@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.llm.tables import read_table
-from chartwise.session import fresh_folder, materialize
+from chartwise.operators.joins import sized_broadcast
+from chartwise.session import fresh_folder, materialize, path_exists
 
 # Keyed state on local disk with a changelog in the checkpoint folder; its memory is
 # shared by all partitions of an executor.
@@ -54,32 +55,36 @@ def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def stream_digests(landed: DataFrame, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream a landed table through keyed state: (_digest, first, copies).
+def _place() -> Column:
+    """Sorts copies of a text: by delivery, then identifier (null last), then row."""
+    return F.struct("_delivery", F.col("_id").isNull().alias("none"), "_id", "_at")
 
-    first is the copy with the smallest identifier, then the smallest place; a null
-    identifier comes last.  Partial results are formed before the shuffle, so a text
+
+def stream_digests(landed: DataFrame, memory: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the landed documents through keyed state: (_digest, first, copies).
+
+    first is the copy that stays.  Partial results are formed before the shuffle, so a text
     with very many copies costs each task one row.  Every micro-batch writes the
-    digests that it changed, and the last row of a digest is its state."""
+    digests that it changed, and the last row of a digest is its state.  A later call with
+    the same memory goes on from there and reads only what has landed since."""
     spark = landed.sparkSession
     held = (
         spark.readStream.schema(landed.schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-        .select("_digest", F.struct(F.col("_id").isNull().alias("none"), "_id", "_at").alias("place"))
+        .parquet(f"{memory}/landed/*")
+        .select("_digest", _place().alias("place"))
         .groupBy("_digest")
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     )
-    changes = fresh_folder(spark, "digest-changes")
 
     def write_changes(changed: DataFrame, batch: int) -> None:
         # A batch that runs again after a failure replaces its own folder.
-        changed.withColumn("in_batch", F.lit(batch)).write.mode("overwrite").parquet(f"{changes}/batch-{batch}")
+        changed.withColumn("in_batch", F.lit(batch)).write.mode("overwrite").parquet(f"{memory}/changes/batch-{batch}")
 
     with _settings(spark, STATE_SETTINGS):
         query = (
             held.writeStream.outputMode("update")
-            .option("checkpointLocation", fresh_folder(spark, "digest-state"))
+            .option("checkpointLocation", f"{memory}/state")
             .trigger(availableNow=True)
             .foreachBatch(write_changes)
             .start()
@@ -87,66 +92,80 @@ def stream_digests(landed: DataFrame, folder: str, files_per_batch: int = 1000)
         query.awaitTermination()
     # An empty first part gives the table its columns when no batch ran.
     none = spark.createDataFrame([], held.schema).withColumn("in_batch", F.lit(0))
-    none.write.parquet(f"{changes}/batch-none")
-    written = spark.read.schema(none.schema).parquet(f"{changes}/batch-*")
+    none.write.mode("overwrite").parquet(f"{memory}/changes/batch-none")
+    written = spark.read.schema(none.schema).parquet(f"{memory}/changes/batch-*")
     latest = written.groupBy("_digest").agg(F.max_by(F.struct("first", "copies"), "in_batch").alias("state"))
     return latest.select("_digest", "state.first", "state.copies")
 
 
-def _split_collisions(landed: DataFrame, held: DataFrame, text: Column) -> DataFrame:
-    """Compare full bytes wherever digests meet, and part texts that only share one.
+def _collisions(landed: DataFrame, held: DataFrame, text: Column) -> DataFrame:
+    """Digests whose texts differ, found by comparing full bytes wherever digests meet.
 
-    The smallest and the largest text of a digest are equal exactly if all are, which
-    needs one row per task and digest however many copies there are.  Adds _apart:
-    the text itself for digests whose texts differ, null for all others."""
+    Texts that occur once are not moved.  The smallest and the largest text of a digest
+    are equal exactly if all are, which needs one row per task and digest however many
+    copies there are."""
+    repeated = sized_broadcast(held.filter("copies > 1").select("_digest"))
     differ = (
-        landed.groupBy("_digest").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+        landed.join(repeated, "_digest", "left_semi")
+        .groupBy("_digest").agg(F.min(text).alias("low"), F.max(text).alias("high"))
         .filter("low != high").select("_digest")
     )
-    differ = materialize(differ, "digest-collisions")
-    held = held.withColumn("_apart", F.lit(None).cast("string"))
-    if differ.isEmpty():
-        return held
-    place = F.struct(F.col("_id").isNull().alias("none"), "_id", "_at")
-    parted = (
-        landed.join(differ, "_digest", "left_semi").groupBy("_digest", text.alias("_apart"))
-        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    )
-    return held.join(differ, "_digest", "left_anti").unionByName(parted)
+    return materialize(differ, "digest-collisions")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000) -> DataFrame:
+                digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000,
+                memory: str | None = None, delivery: str = "") -> DataFrame:
     """One row per document: row (all its columns), keep_id, group_size, kept, digest.
 
     Texts are equal when they are identical after each run of white space became one
     space; a null text is an empty one, and all empty texts are equal.  The document
     with the smallest identifier stays; of repeated rows with that identifier, one
-    stays.  A document without identifier stays only if no copy has one."""
+    stays.  A document without identifier stays only if no copy has one.
+
+    With a memory folder, documents are also compared with those of all earlier deliveries,
+    whose columns must be the same.  What stayed then stays: a copy in a later delivery goes,
+    and keep_id names the earlier document.  Delivery names must sort in order of arrival.  A
+    call that failed can be repeated under its name; its documents are not counted twice."""
     spark = docs.sparkSession
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("_id"))
-    rows = rows.withColumn("_digest", digest(normalised(F.col("row")[text_col])))
-    folder = fresh_folder(spark, "landed-documents")
-    rows.withColumn("_at", F.monotonically_increasing_id()).write.parquet(folder)
+    memory = (memory or fresh_folder(spark, "text-memory")).rstrip("/")
+    folder = f"{memory}/landed/delivery-{delivery}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("_id"))
+        rows = rows.withColumn("_digest", digest(normalised(F.col("row")[text_col])))
+        rows = rows.withColumns({"_delivery": F.lit(delivery), "_at": F.monotonically_increasing_id()})
+        rows.write.mode("overwrite").parquet(folder)
     landed = spark.read.parquet(folder)
+    everything = spark.read.schema(landed.schema).parquet(f"{memory}/landed/*")
     text = normalised(F.col("row")[text_col])
-    groups = _split_collisions(landed, stream_digests(landed, folder, files_per_batch), text)
     # Written first, so that Spark can split the copies of one text over several tasks.
-    groups = materialize(groups, "text-groups")
-    known = groups.select(F.col("_digest").alias("_of"), "_apart", "first", "copies")
-    same = (F.col("_digest") == F.col("_of")) & (F.col("_apart").isNull() | (F.col("_apart") == text))
-    return landed.join(known, same).select(
-        "row",
-        F.col("first._id").alias("keep_id"),
-        F.col("copies").alias("group_size"),
-        (F.col("_at") == F.col("first._at")).alias("kept"),
-        F.col("_digest").alias("digest"),
+    held = materialize(stream_digests(landed, memory, files_per_batch), "text-groups")
+    differ = _collisions(everything, held, text)
+
+    def marked(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.join(groups, keys).select(
+            "row",
+            F.col("first._id").alias("keep_id"),
+            F.col("copies").alias("group_size"),
+            ((F.col("_at") == F.col("first._at")) & (F.col("_delivery") == F.col("first._delivery"))).alias("kept"),
+            F.col("_digest").alias("digest"),
+        )
+
+    if differ.isEmpty():
+        return marked(landed, held, ["_digest"])
+    # Texts that only share a digest are grouped by the text itself.
+    apart = everything.join(differ, "_digest", "left_semi").withColumn("_text", text)
+    groups = apart.groupBy("_digest", "_text").agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
+    own = landed.join(differ, "_digest", "left_semi").withColumn("_text", text)
+    return marked(landed, held.join(differ, "_digest", "left_anti"), ["_digest"]).unionByName(
+        marked(own, groups, ["_digest", "_text"])
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", memory: str | None = None,
+                delivery: str = "") -> DataFrame:
     """The documents that stay, with all their columns."""
-    return mark_copies(docs, id_col, text_col).filter("kept").select("row.*")
+    return mark_copies(docs, id_col, text_col, memory=memory, delivery=delivery).filter("kept").select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,18 @@ def test_documents_match_reference_sql(spark, odd):
 
 def test_empty_table(spark):
     assert stream_dedup.mark_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_later_deliveries_meet_earlier_texts(spark, workdir):
+    def deliver(name, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = stream_dedup.mark_copies(docs, memory=f"{workdir}/memory", delivery=name)
+        return sorted((r["row"]["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in found.collect())
+
+    first = [(5, 5, 2, True), (6, 5, 2, False), (7, 7, 1, True)]
+    assert deliver("2024-01", [(5, "a b"), (6, "a  b"), (7, "c")]) == first
+    # A smaller identifier does not replace a document that an earlier delivery kept.
+    second = [(1, 5, 3, False), (2, 2, 2, True), (3, 2, 2, False)]
+    assert deliver("2024-02", [(1, "a\tb"), (2, "new"), (3, "new")]) == second
+    # Repeating a delivery changes nothing.
+    assert deliver("2024-02", [(1, "a\tb"), (2, "new"), (3, "new")]) == second
