@@ -19,10 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.llm.tables import read_table
-from chartwise.session import fresh_folder
+from chartwise.operators.joins import sized_broadcast
+from chartwise.session import fresh_folder, materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 10_000
+# Most payload bytes of one archive, unless a single page is longer: a reading task holds it whole.
+ARCHIVE_BYTES = 256_000_000
+# Records per archive.  Each number serves the pages of which so many fit.
+RECORDS_PER_FILE = (4000, 250, 16, 1)
 # What a reading task gathers before it hands rows on.
 READ_BATCH_BYTES = 8_000_000
 
@@ -69,18 +73,23 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one WARC record per page (page_id, url, html) into gzip archives.
 
     A null html is an empty payload.  A page without id, and rows that repeat the id
     and payload of a response, are responses themselves.  Line ends within a url are
-    left out.  Other columns are ignored."""
+    left out.  Other columns are ignored.
+
+    No archive holds more than archive_bytes of payload, but for a single longer page.  Long
+    pages therefore go to archives of fewer records, each kind written by a pass of its own."""
     pages = pages.select(
         "page_id",
         F.regexp_replace("url", r"[\r\n]+", "").alias("url"),
         F.coalesce("html", F.lit("")).alias("payload"),
     ).withColumns({"digest": base32_sha1(F.col("payload")), "n_bytes": F.octet_length("payload")})
-    revisits = resolve_revisits(pages.drop("payload"), min_bytes)
+    headers = materialize(pages.drop("payload"), "page-headers")
+    # While this table is small, payloads are written where they were read.
+    revisits = sized_broadcast(materialize(resolve_revisits(headers, min_bytes), "revisits"))
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -103,13 +112,20 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
         # The writer's own line end completes the two that close a record.
         F.lit("\r\n\r"),
     )
-    (
-        pages.join(revisits, ["page_id", "digest"], "left")
-        .withColumn("block", block)
-        .select(record.alias("value"))
-        .write.option("compression", "gzip").option("lineSep", "\n")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
-    )
+    size_class = F.lit(len(RECORDS_PER_FILE) - 1)
+    for place, records in reversed(list(enumerate(RECORDS_PER_FILE[:-1]))):
+        size_class = F.when(F.col("n_bytes") * records <= archive_bytes, place).otherwise(size_class)
+    found = [row[0] for row in headers.select(size_class).distinct().collect()]
+    for place in sorted(found) or [0]:
+        (
+            pages.filter(size_class == place)
+            .join(revisits, ["page_id", "digest"], "left")
+            .withColumn("block", block)
+            .select(record.alias("value"))
+            .write.mode("error" if place == min(found, default=0) else "append")
+            .option("compression", "gzip").option("lineSep", "\n")
+            .option("maxRecordsPerFile", RECORDS_PER_FILE[place]).text(folder)
+        )
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
