@@ -36,15 +36,19 @@ for _place, _group in enumerate(_GROUPS, 26):
     CLASS_OF[list(_group)] = _place
 _WORD_SUMS = np.random.default_rng(7).integers(1, 2**40, 256)
 _WORD_SUMS[:33] = 0
-N_FEATURES = N_CLASSES + 4
+# Words are told apart by their bytes and the order of these, and counted in this many places.
+WORD_PLACES = 256
+N_FORM = N_CLASSES + 4
+N_FEATURES = N_FORM + WORD_PLACES
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and how many passages each text has.
 
     A text is cut into equal passages of at most PASSAGE_BYTES; an empty or null text
-    is one empty passage.  A passage is described by its shares of byte classes, its
-    words per byte and how often a word repeats one of the three before it."""
+    is one empty passage.  A passage is described by the words it holds, each counted at
+    the place that its hash names, by its shares of byte classes, its words per byte and
+    how often a word repeats one of the three before it."""
     texts = texts.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
@@ -68,8 +72,14 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[heads] = visible[heads]
     words = np.flatnonzero(begins)
     if len(words):
-        sums, home = np.add.reduceat(_WORD_SUMS[data], words), passage_of[words]
+        # Each byte counts together with the one before it, so "on" and "no" differ.
+        codes = _WORD_SUMS[data]
+        codes[1:] += np.where(visible[1:] & ~begins[1:], codes[1:] * (_WORD_SUMS[data[:-1]] >> 20), 0)
+        sums, home = np.add.reduceat(codes, words), passage_of[words]
         n_words = np.bincount(home, minlength=n)
+        held = np.bincount(home * WORD_PLACES + (sums ^ (sums >> 29)) % WORD_PLACES, minlength=n * WORD_PLACES)
+        # Square roots keep a word that fills a passage from hiding all others.
+        features[:, N_FORM:] = np.sqrt(held.reshape(n, WORD_PLACES) / np.maximum(n_words, 1)[:, None])
         features[:, N_CLASSES] = n_words / np.maximum(lengths, 1)
         for lag in (1, 2, 3):
             again = (sums[lag:] == sums[:-lag]) & (home[lag:] == home[:-lag])
@@ -96,7 +106,7 @@ class AttentionModel:
                   "gate": (hidden, gates), "attend": (gates,), "decide": (hidden,), "bias": ()}
         weights = {name: draw.normal(0, 1 / np.sqrt(shape[0] if shape else 1), shape) * (len(shape) > 0 and name != "shift")
                    for name, shape in shapes.items()}
-        return cls(weights, features.mean(0), features.std(0) + 1e-3)
+        return cls(weights, features.mean(0), features.std(0) + 1e-2 * (np.arange(features.shape[1]) >= N_FORM) + 1e-3)
 
     def forward(self, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The score of every document, and the steps that led to it."""

@@ -41,6 +41,22 @@ def test_passages_cover_whole_texts():
     assert np.allclose(features, np.concatenate(alone))
 
 
+def test_words_are_told_apart():
+    texts = pa.array(["on on on", "no no no", "no  no no"])
+    features, _ = quality.encode_passages(texts)
+    words = features[:, quality.N_FORM :]
+    assert words.sum(1).tolist() == [1, 1, 1] and (words[1] == words[2]).all() and (words[0] != words[1]).any()
+
+
+def test_order_of_words_decides_what_form_cannot(spark):
+    # Made up for the test: both kinds have the same letters and word lengths.
+    rows = [(i, ("on tar dog " if i % 2 else "no rat god ") * (3 + i % 7), i % 2) for i in range(300)]
+    docs = spark.createDataFrame([r[:2] for r in rows] * 2, "doc_id long, text string")
+    model = quality.train_model(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int"))
+    scored = docs.withColumn("score", quality.quality_score(model)).filter(quality.is_held_out()).collect()
+    assert len(scored) > 60 and all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in scored)
+
+
 def test_one_bad_passage_kind_is_learned(spark):
     # Made up for the test: good documents are plain words, bad ones hold a stretch of marks.
     good, bad = "plain words of a calm text. " * 90, "plain words of a calm text. " * 60 + "$$$ %%% ### " * 60
@@ -69,4 +85,4 @@ def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality").dropna()
     scored = quality.document_quality(spark, sf001).filter("held_out").join(labels, "doc_id")
     right = scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")), F.count("*")).first()
-    assert right[1] > 50 and right[0] >= 0.97
+    assert right[1] > 50 and right[0] >= 0.99
