@@ -19,6 +19,9 @@ is dropped.  State holds one row per key, e.g. per (country, day) pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,10 +53,22 @@ def line_stream(spark: SparkSession, incoming: str, files_per_batch: int = FILES
     )
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+@contextmanager
+def state_partitions_set(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A streaming query copies the session's settings when it starts, so the number of
+    its state partitions is set only around start() and then put back."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_landing(spark: SparkSession, incoming: str, table: str, quarantine: str,
                   checkpoint: str, header: str = DEFAULT_HEADER,
                   available_now: bool = False, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
@@ -76,7 +91,7 @@ def start_landing(spark: SparkSession, incoming: str, table: str, quarantine: st
     writer = line_stream(spark, incoming, files_per_batch).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
@@ -107,24 +122,18 @@ def start_profile(spark: SparkSession, incoming: str, updates: str, quarantine:
             f"{updates}/batch_id={batch_id}"
         )
 
-    # A streaming query copies the session's settings when it starts, so the
-    # setting is changed only around start() and then put back.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
-    try:
+    with state_partitions_set(spark, state_partitions):
         queries = [
-            _trigger(
+            trigger(
                 totals.writeStream.outputMode("update")
                 .foreachBatch(write_updates)
                 .option("checkpointLocation", f"{checkpoint}/totals"),
                 available_now,
             ).start()
         ]
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if quarantine is not None:
         queries.append(
-            _trigger(
+            trigger(
                 bad_lines(classified).select("file_name", "value", "reason").writeStream
                 .format("parquet")
                 .option("path", quarantine)
@@ -185,7 +194,7 @@ def start_sharded_landing(spark: SparkSession, incoming: str, landed: str, check
     writer = line_stream(spark, incoming, files_per_batch).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def current_shards(spark: SparkSession, landed: str, n: int = 4) -> DataFrame:

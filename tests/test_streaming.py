@@ -8,7 +8,7 @@ import pytest
 
 from chartwise.plans.exports import merge_and_shard
 from chartwise.schema import DEFAULT_HEADER
-from chartwise.streaming import jobs
+from chartwise.streaming import chart_runs, jobs
 
 
 def export(folder, name, countries, ending="\n"):
@@ -95,3 +95,24 @@ def test_damaged_ledger_stops_the_landing(spark, incoming, workdir):
 
 def test_batch_shards_agree(spark, sf0001):
     assert merge_and_shard(spark, sf0001).select("shard").distinct().count() == 4
+
+
+def test_runs_grow_join_and_close(spark, workdir):
+    incoming, updates, checkpoint = (os.path.join(workdir, x) for x in ("incoming", "updates", "checkpoint"))
+    os.mkdir(incoming)
+
+    def arrive(name, entries):
+        # Made up for the test: short records with a track, a market and a day.
+        text = [DEFAULT_HEADER, 't,"open', *(f"{track},n,a,1,0,0,{market},2024-01-{day}" for track, market, day in entries)]
+        with open(os.path.join(incoming, name), "w") as f:
+            f.write("\n".join(text))
+        chart_runs.start_chart_runs(spark, incoming, updates, checkpoint, available_now=True, state_partitions=2).awaitTermination()
+        found = chart_runs.read_chart_runs(spark, updates).collect()
+        return sorted((r["market"], r["track_id"], r["first_day"].day, r["last_day"].day, r["n_days"], r["closed"]) for r in found)
+
+    assert arrive("a.csv", [("t", "us", "01"), ("t", " US", "02"), ("t", "US", "04"), ("", "US", "09"), ("t", "US", "99")]) == [
+        ("US", "t", 1, 2, 2, True), ("US", "t", 4, 4, 1, False)]
+    forget_last_commit(checkpoint)
+    # A late line joins two runs, a later chart without the track closes its run, and the empty market counts.
+    assert arrive("b.csv", [("t", "US", "03"), ("u", "US", "05"), ("t", "", "04"), ("t", "US", "04")]) == [
+        ("", "t", 4, 4, 1, False), ("US", "t", 1, 4, 4, True), ("US", "u", 5, 5, 1, False)]
