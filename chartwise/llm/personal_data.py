@@ -2,8 +2,9 @@
 
 Patterns propose spans.  Three labelers - the span's form, a gazetteer and the words
 before it - each vote for, against or not at all.  Expectation-maximisation over the
-counts of vote patterns estimates how reliable each labeler is, and its posteriors
-train the classifier that decides which spans are personal data.  E-mail addresses, IP
+counts of vote patterns estimates how reliable each labeler is.  Its posteriors train
+the classifier that decides which spans are personal data; it sees the votes, the words
+of the span and the words before it.  E-mail addresses, IP
 addresses, card numbers and phone numbers that are valid in themselves always stay.
 
 All work on texts and spans is done by Spark's own functions.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from math import exp, log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ BASE_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Words that stand before a name and are no part of it.
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora Senor Senora Contact Call Dear Name Author Signed By From".split()
+NAME_WORD = r"\p{Lu}\p{Ll}{1,14}(?:-\p{Lu}\p{Ll}{1,14})?"
 # Weaker forms, which need the labelers' support.
 EXTRA_PATTERNS = {
-    "name": r"(?<![\p{L}])[A-Z][a-z]{1,14}(?: [A-Z][a-z]{1,14}){1,2}(?![\p{L}])",
+    "name": rf"(?<!\p{{L}})(?!(?:{'|'.join(TITLES)})(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{1,2}}(?!\p{{L}})",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 # A text without this character holds no such span and is not searched.
@@ -59,6 +63,12 @@ CUES = (
     r"email|card|visa|address|server|ssn|id|signed|author|by)\b[^\p{L}]*$"
 )
 LABELERS = ("form", "gazetteer", "context")
+# National numbers are not issued with these groups.
+UNISSUED = "^(?:000|666|9)|-00-|-0000$"
+# Words are features by their hash, in this many places.
+WORD_FEATURES = 4096
+# About how many spans the classifier learns from, drawn evenly from those of all documents.
+TRAINING_SPANS = 50_000
 # How many characters before a span the context labeler reads.
 CONTEXT_CHARS = 40
 
@@ -138,13 +148,18 @@ def propose_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def cast_votes(span: Column) -> Column:
+def cast_votes(span: Column, given_names: list[str] = GIVEN_NAMES) -> Column:
     """Votes of form, gazetteer and context: 1 for, 0 against, null for none."""
     kind, value = span["kind"], span["value"]
-    words = F.split(value, " ")
-    form = F.when(kind == "name", (F.array_distinct(words) == words).cast("int")).otherwise(1)
+    words = F.split(value, "[ -]")
+    given = F.translate(words[0], "áéíóúüñèëïçÁÉÓ", "aeiouuneeicAEO")
+    form = (
+        F.when(kind == "name", (F.array_distinct(words) == words).cast("int"))
+        .when(kind == "national_id", (~value.rlike(UNISSUED)).cast("int"))
+        .otherwise(1)
+    )
     gazetteer = (
-        F.when(kind == "name", words[0].isin(GIVEN_NAMES).cast("int"))
+        F.when(kind == "name", (words[0].isin(given_names) | given.isin(given_names)).cast("int"))
         .when(kind == "email", F.substring_index(value, ".", -1).isin(TOP_DOMAINS).cast("int"))
         # Card numbers of the large issuers begin with 3 to 6.
         .when(kind == "card", value.substr(1, 1).isin("3", "4", "5", "6").cast("int"))
@@ -162,14 +177,24 @@ class Reliability:
     hit: dict[str, float]
     false_alarm: dict[str, float]
 
+    def evidence(self, labeler: str) -> tuple[float, float]:
+        """What a labeler's vote against and for adds to the log odds."""
+        yes, no = self.hit[labeler], self.false_alarm[labeler]
+        return log((1 - yes) / (1 - no)), log(yes / no)
+
     def posterior(self, votes: dict[str, int | None]) -> float:
         odds = log(self.share / (1 - self.share))
-        for labeler, vote in votes.items():
-            if vote is not None:
-                yes, no = self.hit[labeler], self.false_alarm[labeler]
-                odds += log(yes / no) if vote else log((1 - yes) / (1 - no))
+        odds += sum(self.evidence(labeler)[vote] for labeler, vote in votes.items() if vote is not None)
         return 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
 
+    def posterior_column(self, votes: Column) -> Column:
+        """The same for a column of votes."""
+        odds = F.lit(log(self.share / (1 - self.share)))
+        for labeler in LABELERS:
+            against, in_favour = self.evidence(labeler)
+            odds = odds + F.when(votes[labeler] == 1, in_favour).when(votes[labeler] == 0, against).otherwise(0.0)
+        return 1 / (1 + F.exp(-odds))
+
 
 def estimate_reliability(patterns: list[tuple[dict[str, int | None], int]], rounds: int = 50) -> Reliability:
     """Expectation-maximisation over vote patterns and their counts.
@@ -194,46 +219,66 @@ def estimate_reliability(patterns: list[tuple[dict[str, int | None], int]], roun
     return found
 
 
-def _features(votes: Column) -> list[Column]:
-    """Each vote as for, against: two numbers, both 0 where a labeler is silent."""
-    return [F.coalesce((votes[name] == wanted).cast("double"), F.lit(0.0)) for name in LABELERS for wanted in (1, 0)]
+def _features(span: Column, votes: Column) -> Column:
+    """The places of a span's features: its votes, then its words and the two words before it.
+
+    Digits count as 0, so numbers are known by their shape."""
+    cast = F.filter(F.array(*(votes[name] + 2 * i for i, name in enumerate(LABELERS))), lambda place: place.isNotNull())
+    value = F.lower(F.translate(span["value"], "123456789", "000000000"))
+    before = F.lower(span["before"])
+    words = F.array(
+        span["kind"],
+        F.concat(F.lit("first "), F.substring_index(value, " ", 1)),
+        F.concat(F.lit("last "), F.substring_index(value, " ", -1)),
+        F.concat(F.lit("ending "), F.right(value, F.lit(3))),
+        F.concat(F.lit("before "), F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1)),
+        F.concat(F.lit("earlier "), F.regexp_extract(before, r"(\p{L}+)[^\p{L}]+\p{L}+[^\p{L}]*$", 1)),
+    )
+    hashed = F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(WORD_FEATURES)) + 2 * len(LABELERS)).cast("int"))
+    return F.array_distinct(F.concat(cast, hashed))
 
 
-def train_classifier(proposed: DataFrame) -> list[float]:
+def train_classifier(proposed: DataFrame, given_names: list[str] = GIVEN_NAMES) -> list[float]:
     """Weights of the span classifier, the intercept last, learned without any label.
 
-    Every span of every document is counted by its votes; the classifier is a logistic
-    regression on the patterns, each weighted by its count and posterior."""
-    spans = proposed.select(F.explode(F.concat("base", "extra")).alias("span")).select(cast_votes(F.col("span")).alias("votes"))
-    counts = spans.groupBy("votes").count().collect()
-    patterns = [(row["votes"].asDict(), row["count"]) for row in counts]
-    reliability = estimate_reliability(patterns)
-    rows = []
-    for votes, n in patterns or [(dict.fromkeys(LABELERS), 1)]:
-        p = reliability.posterior(votes)
-        rows += [(*votes.values(), 1.0, n * p), (*votes.values(), 0.0, n * (1 - p))]
-    schema = ", ".join(f"{name} int" for name in LABELERS) + ", label double, weight double"
-    table = proposed.sparkSession.createDataFrame(rows, schema).coalesce(1)
-    features = array_to_vector(F.array(*_features(F.struct(*LABELERS)))).alias("features")
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False).fit(table.select(features, "label", "weight"))
-    return [*map(float, model.coefficients), float(model.intercept)]
-
-
-def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    The labelers' reliabilities rest on the votes on every span of every document.  The
+    classifier is a logistic regression on about TRAINING_SPANS of the spans; each counts
+    as personal by its posterior and as other by the rest."""
+    spans = proposed.select(F.explode(F.concat("base", "extra")).alias("span"))
+    spans = spans.select("span", cast_votes(F.col("span"), given_names).alias("votes"))
+    patterns = [(row["votes"].asDict(), row["count"]) for row in spans.groupBy("votes").count().collect()]
+    size = 2 * len(LABELERS) + WORD_FEATURES
+    if not patterns:
+        return [0.0] * (size + 1)
+    share = min(1.0, TRAINING_SPANS / sum(n for _, n in patterns))
+    drawn = spans.filter(F.rand(seed=11) < share) if share < 1 else spans
+    features = _features(F.col("span"), F.col("votes")).cast("array<string>").alias("places")
+    posterior = estimate_reliability(patterns).posterior_column(F.col("votes")).alias("posterior")
+    table = materialize(drawn.select(features, posterior), "training-spans")
+    outcomes = F.array(F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")),
+                       F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")))
+    vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="places", outputCol="features")
+    learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30)
+    model = learner.fit(vectors.transform(table.select("places", F.inline(outcomes))))
+    return [*map(float, model.coefficients.toArray()), float(model.intercept)]
+
+
+def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", given_names: list[str] = GIVEN_NAMES) -> DataFrame:
     """Personal data in every whole text: (id_col, base, spans), arrays of
     (kind, start, end, value, before) ordered by kind, then start.
 
     base holds the valid e-mail and IP addresses, card and phone numbers; spans also
-    holds the names and national numbers that the classifier accepts.  A null or empty
-    text has none; repeated rows are each searched; other columns are left out."""
+    holds the names and national numbers that the classifier accepts.  given_names is
+    the gazetteer of first names.  A null or empty text has none; repeated rows are each
+    searched; other columns are left out."""
     proposed = materialize(propose_spans(docs, id_col, text_col), "proposed-spans")
-    *weights, intercept = train_classifier(proposed)
+    *weights, intercept = train_classifier(proposed, given_names)
+    # One constant array, not thousands of expressions.
+    table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
 
     def accepted(span: Column) -> Column:
-        score = F.lit(intercept)
-        for weight, feature in zip(weights, _features(cast_votes(span)), strict=True):
-            score = score + weight * feature
-        return score > 0
+        places = _features(span, cast_votes(span, given_names))
+        return F.aggregate(places, F.lit(intercept), lambda score, place: score + F.get(table, place)) > 0
 
     return proposed.select(id_col, "base", F.concat("base", F.filter("extra", accepted)).alias("spans"))
 

@@ -52,6 +52,25 @@ def test_names_need_support(spark):
     assert [found[i] for i in range(4)] == ["name:10:22", "", "", "email:8:15"]
 
 
+def test_names_with_titles_and_accents(spark):
+    # Made-up people.
+    texts = ["Where is Juan García now?", "We met Mr John Smith there.", "Contact Jean-Pierre Müller now", "A letter to José Ibáñez, sent",
+             "Grand Hotel Astoria closed.", "her number 123-45-6789 is", "part 000-45-6789 is"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in pd_.detect(docs).collect()}
+    assert [found[i] for i in range(5)] == [["Juan García"], ["John Smith"], ["Jean-Pierre Müller"], ["José Ibáñez"], []]
+
+
+def test_classifier_learns_context_that_no_labeler_knows(spark):
+    # Made-up people.  "Patient" is no cue word; known names after it teach that it precedes names.
+    known = [f"text here patient {given} Keller{'abcdefgh'[i % 8]} slept" for i, given in enumerate(pd_.GIVEN_NAMES)] * 4
+    places = [f"text here visit {a}{b} {b.title()}{a.lower()} again" for a in ("Bor", "Tul", "Gim", "Wes") for b in ("dan", "tor", "lin", "mek")] * 20
+    docs = spark.createDataFrame(list(enumerate([*known, *places, "text here patient Zoltan Kellera slept"])), "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in pd_.detect(docs).collect()}
+    assert all(found[i] for i in range(len(known)))
+    assert not any(found[i] for i in range(len(known), len(known) + len(places)))
+
+
 def test_estimates_recover_labeler_reliability():
     counts = [({"form": 1, "gazetteer": 1, "context": 1}, 400), ({"form": 1, "gazetteer": 0, "context": None}, 3000),
               ({"form": 1, "gazetteer": 1, "context": None}, 300), ({"form": 0, "gazetteer": 0, "context": 0}, 2000)]
