@@ -1,4 +1,4 @@
-"""A hierarchical navigable small-world graph over the vectors of one shard.
+"""A hierarchical navigable small-world graph over vectors held in memory.
 
 Searches run for many queries at once: every step is a few array operations on a whole
 block of beams.
@@ -134,9 +134,15 @@ class SmallWorld:
             active = active[~followed[active].all(1)]
         return ids, likeness
 
+    def nearest(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """Places of the nearest vectors that a beam search finds, best first; -1 fills free places."""
+        beam = min(beam, len(self.vectors))
+        blocks = [self._search(queries[i : i + BLOCK], beam, self.layers)[0] for i in range(0, len(queries), BLOCK)]
+        return np.concatenate([np.empty((0, beam), np.int64), *blocks])
+
     def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) places with at least that cosine.  A query whose whole beam is
-        that near searches again with a beam twice as wide, up to the whole shard."""
+        that near searches again with a beam twice as wide, up to all vectors."""
         rows, found = [], []
         waiting = np.arange(len(queries))
         while len(waiting):
@@ -155,8 +161,8 @@ class SmallWorld:
         return np.concatenate([np.empty(0, np.int64), *rows]), np.concatenate([np.empty(0, np.int64), *found])
 
     def audited_beam(self, least: float, recall: float = 0.99, queries: int = 512, seed: int = 1) -> int:
-        """The beam width, doubled until searches find enough of what comparing with the
-        whole shard finds, on average over the queries, so that a large group of close
+        """The beam width, doubled until searches find enough of what comparing with all
+        vectors finds, on average over the queries, so that a large group of close
         vectors counts no more than lone pairs.  The audit's queries are stored vectors moved away until their
         cosine is just above `least`, so that every one of them has something to find."""
         draw = np.random.default_rng(seed)

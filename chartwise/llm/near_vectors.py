@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: small-world graphs per shard, every vector asked of every shard."""
+"""Near-duplicate embeddings: a small-world graph of pivots leads every vector to the cells that can hold its neighbours."""
 
 from __future__ import annotations
 
@@ -10,17 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators.components import connected_components
+from chartwise.operators.joins import sized_broadcast
 from chartwise.llm.hnsw import SmallWorld
 from chartwise.llm.tables import read_table
 from chartwise.session import materialize
 
-# A shard's vectors and graph are held by one task; small tables are still spread.
-SHARD_VECTORS = 200_000
-LEAST_SHARDS = 8
-# The graph works in single precision, so it looks a little below the threshold.
+# A vector lies in the cell of its nearest pivot.  Pivots are vectors of the table, one for
+# so many, and every task holds their graph.
+CELL_VECTORS = 4096
+MOST_PIVOTS = 4096
+# A cell with more vectors, such as a large group of close ones, is compared in parts.
+PART_VECTORS = 16_384
+LEAST_TASKS = 8
+# Vectors that the number of cells to ask is measured with, and the share of their
+# neighbours that those cells must hold.
+AUDITED = 4096
+RECALL = 0.995
+# Comparisons are in single precision; what comes this near to the threshold is compared again in double.
 MARGIN = 1e-4
-# Queries searched together, and found pairs compared together: in a large group of close
-# vectors every query finds the whole group.
+# Queries compared together, and doubtful pairs compared again together.
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 200_000
 
@@ -39,14 +47,14 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
 
 
 class _Groups:
-    """Which of a shard's vectors belong together so far, by the place of the first."""
+    """Which of a part's vectors belong together so far, by the place of the first."""
 
     def __init__(self, size: int):
         self.group = np.arange(size)
 
     def join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unite the groups of each pair.  Returns one pair of places for every two groups that
-        became one, so all calls together return fewer pairs than the shard has vectors."""
+        became one, so all calls together return fewer pairs than the part has vectors."""
         ends, heads = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         while True:
             a, b = self.group[left], self.group[right]
@@ -63,17 +71,95 @@ class _Groups:
             self.group = parent[self.group]
 
 
-def _search_shards(least: float):
-    """Rows come by shard, its own vectors first and then the queries."""
-
-    def ask(graph: SmallWorld, groups: _Groups, stored: np.ndarray, ids: np.ndarray, copies: np.ndarray,
-            asked: np.ndarray, by: np.ndarray, beam: int) -> pa.RecordBatch:
-        query, hit = graph.within(asked.astype(np.float32), least - MARGIN, beam)
-        fine = by[query] != ids[hit]
-        for start in range(0, len(query), PAIRS_AT_ONCE):
-            part = slice(start, start + PAIRS_AT_ONCE)
-            fine[part] &= np.einsum("kd,kd->k", asked[query[part]], stored[hit[part]]) >= least
-        query, hit = query[fine], hit[fine]
+class Cells:
+    """The pivots' graph, and how many cells a vector asks to find its neighbours."""
+
+    def __init__(self, pivots: np.ndarray, audited: np.ndarray, least: float, seed: int = 1):
+        """Both have unit rows.  Of pivots that are linked, one is kept: a group of close
+        vectors lies in one cell, however many pivots were drawn from it."""
+        close = pivots @ pivots.T >= least
+        kept = np.ones(len(pivots), bool)
+        for i in range(len(pivots)):
+            if kept[i]:
+                kept[i + 1 :] &= ~close[i, i + 1 :]
+        self.graph = SmallWorld(pivots[kept])
+        self.beam, self.asked = self._audit(audited, least + 0.1 * (1 - least), np.random.default_rng(seed))
+
+    def _audit(self, picked: np.ndarray, near: float, draw: np.random.Generator) -> tuple[int, int]:
+        """Move vectors away until their cosine is just above the threshold.  Returns the beam
+        and the number of cells that it takes to find the places they came from."""
+        aside = draw.normal(size=picked.shape)
+        aside -= (aside * picked).sum(1, keepdims=True) * picked
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        moved, every, beam = near * picked + np.sqrt(1 - near**2) * aside, len(self.graph.vectors), 32
+        while True:
+            beam = min(beam, every)
+            home, asked = (self.graph.nearest(v.astype(np.float32), beam) for v in (picked, moved))
+            found = np.cumsum((asked == home[:, :1]).mean(0))
+            if found[-1] >= RECALL:
+                return beam, int(np.argmax(found >= RECALL)) + 1
+            if beam == every:
+                return every, every
+            beam *= 2
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The cells that each vector asks, its own first; -1 where the graph found fewer."""
+        return self.graph.nearest(vectors.astype(np.float32), self.beam)[:, : self.asked]
+
+
+def _cells(nodes: DataFrame, least: float) -> dict[int, Cells]:
+    """Cells for vectors of each length, from a sample of bounded size.  A length that the
+    sample misses has few vectors; they share one cell."""
+    pivots = min(MOST_PIVOTS, -(-nodes.count() // CELL_VECTORS))
+    if pivots < 2:
+        return {}
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(pivots + AUDITED).select("vector").toArrow()
+    lengths = np.array([len(v) for v in sample["vector"]])
+    found = {}
+    for length in np.unique(lengths).tolist():
+        same = _unit(sample.filter(pa.array(lengths == length)).combine_chunks().to_batches()[0])
+        drawn = max(1, round(pivots * len(same) / len(lengths)))
+        if len(same) > drawn > 1:
+            found[length] = Cells(same[:drawn], same[drawn:], least)
+    return found
+
+
+def _place(cells: dict[int, Cells]):
+    """Adds each vector's length and the cells that it asks."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.array([len(v) for v in batch["vector"]], np.int32)
+            for length in np.unique(lengths).tolist():
+                rows = batch.filter(pa.array(lengths == length))
+                asked = cells[length].of(_unit(rows)) if length in cells else np.zeros((rows.num_rows, 1), int)
+                ends = np.concatenate([[0], np.cumsum((asked >= 0).sum(1))]).astype(np.int32)
+                listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(asked[asked >= 0].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["node"], rows["vector"], rows["copies"], pa.array(np.full(rows.num_rows, length, np.int32)), listed],
+                    ["node", "vector", "copies", "length", "asked"])
+
+    return place
+
+
+def _compare_cells(least: float):
+    """Rows come by part of a cell, its own vectors first and then the queries."""
+
+    def near_pairs(asked: np.ndarray, stored: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        likeness = asked.astype(np.float32) @ single.T
+        query, hit = np.nonzero(likeness >= least - MARGIN)
+        fine = likeness[query, hit] >= least + MARGIN
+        doubtful = np.flatnonzero(~fine)
+        for start in range(0, len(doubtful), PAIRS_AT_ONCE):
+            part = doubtful[start : start + PAIRS_AT_ONCE]
+            fine[part] = np.einsum("kd,kd->k", asked[query[part]], stored[hit[part]]) >= least
+        return query[fine], hit[fine]
+
+    def ask(groups: _Groups, stored: np.ndarray, single: np.ndarray, ids: np.ndarray, copies: np.ndarray,
+            asked: np.ndarray, by: np.ndarray) -> pa.RecordBatch:
+        query, hit = near_pairs(asked, stored, single)
+        other = by[query] != ids[hit]
+        query, hit = query[other], hit[other]
         linked = np.bincount(query, copies[hit], len(by)).astype(np.int64)
         one = np.zeros(len(by), np.int64)
         one[query] = hit
@@ -83,32 +169,31 @@ def _search_shards(least: float):
             [pa.array(np.concatenate([by[has], ids[ends]])), pa.array(np.concatenate([ids[one[has]], ids[heads]])),
              pa.array(np.concatenate([linked[has], np.zeros(len(ends), np.int64)]))], ["node", "near", "linked"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, parts, names, counts, graph = None, [], [], [], None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, parts, names, counts, groups = None, [], [], [], None
         for batch in batches:
-            keys = list(zip(*(batch[c].to_pylist() for c in ("length", "shard", "is_query")), strict=True))
-            edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "cell", "part", "is_query")], 1)
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
             for start, end in zip(edges[:-1], edges[1:], strict=True):
                 if start == end:
                     continue
-                rows, (length, shard, is_query) = batch.slice(start, end - start), keys[start]
-                if (length, shard) != place:
-                    place, parts, names, counts, graph = (length, shard), [], [], [], None
+                rows, (*at, is_query) = batch.slice(start, end - start), keys[start].tolist()
+                if at != place:
+                    place, parts, names, counts, groups = at, [], [], [], None
                 vectors, node = _unit(rows), rows["node"].to_numpy()
                 if not is_query:
                     parts.append(vectors)
                     names.append(node)
                     counts.append(rows["copies"].to_numpy())
                 elif parts:
-                    if graph is None:
+                    if groups is None:
                         stored, ids, copies = np.concatenate(parts), np.concatenate(names), np.concatenate(counts)
-                        graph, groups = SmallWorld(stored), _Groups(len(stored))
-                        beam = graph.audited_beam(least)
+                        single, groups = stored.astype(np.float32), _Groups(len(stored))
                     for first in range(0, len(node), QUERIES_AT_ONCE):
                         some = slice(first, first + QUERIES_AT_ONCE)
-                        yield ask(graph, groups, stored, ids, copies, vectors[some], node[some], beam)
+                        yield ask(groups, stored, single, ids, copies, vectors[some], node[some])
 
-    return search
+    return compare
 
 
 def link_nodes(nodes: DataFrame, least: float) -> DataFrame:
@@ -117,17 +202,24 @@ def link_nodes(nodes: DataFrame, least: float) -> DataFrame:
     nodes has node, vector and copies; two nodes are linked if their vectors have one length
     and at least that cosine, checked in double precision.  A node's links are the sum of
     linked, which counts each neighbour's copies.  The pairs (node, near) connect exactly
-    the nodes that links connect.  There are at most two rows per node and shard, however
-    many vectors lie close together."""
-    shards = max(LEAST_SHARDS, -(-nodes.count() // SHARD_VECTORS))
-    rows = nodes.select(
-        "node", "vector", "copies", F.size("vector").alias("length"), F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("home")
-    )
+    the nodes that links connect.  Every vector is stored in one cell and asks the few
+    that can hold its neighbours, so work grows little faster than the table.  There are
+    at most two rows per node and part of a cell asked, however many vectors lie close together."""
+    cells = _cells(nodes, least)
+    placed = nodes.select("node", "vector", "copies").mapInArrow(
+        _place(cells), f"node long, vector {nodes.schema['vector'].dataType.simpleString()}, copies long, length int, asked array<int>")
+    placed = materialize(placed, "placed-vectors")
+    home = F.get("asked", F.lit(0)).alias("cell")
+    sizes = placed.groupBy("length", home).agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
+    sizes = sized_broadcast(materialize(sizes, "cell-sizes"))
     columns = ["node", "vector", "copies"]
-    stored = rows.select("length", F.col("home").alias("shard"), F.lit(False).alias("is_query"), *columns)
-    asked = rows.select("length", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), *columns)
-    placed = stored.unionByName(asked).repartition(shards, "length", "shard")
-    return placed.sortWithinPartitions("length", "shard", "is_query").mapInArrow(_search_shards(least), "node long, near long, linked long")
+    stored = placed.select("length", home, *columns).join(sizes, ["length", "cell"]).select(
+        "length", "cell", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.lit(False).alias("is_query"), *columns)
+    asked = placed.select("length", F.explode("asked").alias("cell"), *columns).join(sizes, ["length", "cell"]).select(
+        "length", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_query"), *columns)
+    tasks = max(LEAST_TASKS, sum(len(c.graph.vectors) for c in cells.values()))
+    dealt = stored.unionByName(asked).repartition(tasks, "length", "cell", "part")
+    return dealt.sortWithinPartitions("length", "cell", "part", "is_query").mapInArrow(_compare_cells(least), "node long, near long, linked long")
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartwise.operators.components import connected_components
+from chartwise.llm import near_vectors
 from chartwise.llm.hnsw import SmallWorld
 from chartwise.llm.near_vectors import near_duplicates
 
@@ -81,3 +83,22 @@ def test_components_of_chains_and_stars(spark):
     links = [*zip(chain[:-1].tolist(), chain[1:].tolist(), strict=True), *((7, i) for i in range(8, 60)), (5, 5), (61, 60), (60, 61)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == dict.fromkeys(range(100, 140), 100) | dict.fromkeys(range(7, 60), 7) | {60: 60, 61: 60}
+
+
+def test_vectors_ask_few_cells_and_find_their_neighbours(spark, monkeypatch):
+    """Made-up vectors, every tenth with a neighbour just above the threshold."""
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 64)
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(6000, 48))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = draw.normal(size=(600, 48)) / np.sqrt(48)
+    rows[1::10] = 0.92 * rows[::10] + np.sqrt(1 - 0.92**2) * aside
+    rows[-500:] = rows[-1] + 0.01 * draw.normal(size=(500, 48))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    nodes = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())], "node long, vector array<double>, copies long")
+    cells = near_vectors._cells(nodes, 0.9)[48]
+    assert len(cells.graph.vectors) > 60 and cells.asked < 0.5 * len(cells.graph.vectors)
+    found = {r["node"]: r["n"] for r in near_vectors.link_nodes(nodes, 0.9).groupBy("node").agg(F.sum("linked").alias("n")).collect()}
+    true = (rows @ rows.T >= 0.9).sum(1) - 1
+    assert all(n <= true[i] for i, n in found.items())
+    assert np.mean([found.get(i, 0) == true[i] for i in np.flatnonzero(true)]) >= 0.99
