@@ -223,8 +223,9 @@ def most_frequent_texts(rows: DataFrame, keys: list[str], columns) -> DataFrame:
 
     NULL does not count, ties go to the smallest value, and a column without a value has
     no row.  Equal combinations are counted before they are taken apart, so a key with
-    millions of rows costs a few."""
-    versions = rows.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_n"))
+    millions of rows costs a few.  The combinations are shuffled once, by the first key;
+    everything behind groups within it."""
+    versions = rows.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_n")).repartition(keys[0])
     values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in columns])
     counts = versions.select(*keys, "_n", F.inline(values)).filter("value is not null")
     counts = counts.groupBy(*keys, "attribute", "value").agg((-F.sum("_n")).alias("_less"))
