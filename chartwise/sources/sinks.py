@@ -28,7 +28,7 @@ def _chunk(order_col: str, rows_per_file: int):
 
 
 def write_ordered_lines(df: DataFrame, path: str, order_col: str = "row_index",
-                        value_col: str = "value", rows_per_file: int = 2_000_000) -> None:
+                        value_col: str = "value", rows_per_file: int = 250_000) -> None:
     """Write lines in `order_col` order (a dense 0-based index) as text.
 
     Lines are cut into chunks of rows_per_file consecutive positions and each
@@ -48,7 +48,7 @@ def write_ordered_lines(df: DataFrame, path: str, order_col: str = "row_index",
 
 
 def write_shards(df: DataFrame, path: str, n_shards: int = 4, keep_empty: bool = False,
-                 rows_per_file: int = 2_000_000, present=None) -> None:
+                 rows_per_file: int = 250_000, present=None) -> None:
     """Write each shard's lines below its own folder path/shard=<k>, in
     row_index order, no header added.
 
