@@ -10,10 +10,10 @@ comma or the end of the line.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: it starts at the line start or after a comma and ends before a
-# comma or the end.  Possessive quantifiers keep the Java matcher iterative,
-# so fields thousands of characters long do not deepen its stack.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)(?=,|\z)'
+# One field and the comma before it; the line is read with a comma in front.
+# Possessive quantifiers keep the Java matcher iterative, so fields thousands of
+# characters long do not deepen its stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 
 
 def unquote(field: Column) -> Column:
@@ -25,9 +25,7 @@ def unquote(field: Column) -> Column:
 def split_raw(line: Column) -> Column:
     """struct<raw: array<string>, ok: boolean>: the fields as they stand in
     the line (quotes kept), NULL when the line is not one valid record."""
-    raw = F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     ok = F.concat_ws(",", raw) == line
     return F.struct(F.when(ok, raw).alias("raw"), ok.alias("ok"))
 

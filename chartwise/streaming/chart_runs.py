@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartwise.functions.records import split_raw, unquote
+from chartwise.functions.text import drop_final_cr
+from chartwise.operators.frames import freeze
 from chartwise.operators.joins import sized_broadcast
-from chartwise.operators.lines import parse_lines
 from chartwise.plans.charts import counted_days
 from chartwise.schema import COUNTRY_FIELD, DATE_FIELD
-from chartwise.streaming.jobs import FILES_PER_BATCH, line_stream, state_partitions_set, trigger
+from chartwise.streaming.jobs import DISK_STORE, FILES_PER_BATCH, line_stream, state_settings, trigger
 
 
 def runs_of(days: Column) -> Column:
@@ -25,6 +27,15 @@ def runs_of(days: Column) -> Column:
     return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
 
 
+def chart_entries(lines: DataFrame) -> DataFrame:
+    """track_id, country and snapshot_date of every line, NULL where it does not parse or ends before them.
+
+    Only these three of a line's fields are unquoted."""
+    raw = lines.select(split_raw(drop_final_cr(F.col("value")))["raw"].alias("raw"))
+    wanted = {"track_id": 0, "country": COUNTRY_FIELD, "snapshot_date": DATE_FIELD}
+    return freeze(raw.select(*[unquote(F.get("raw", F.lit(i))).alias(name) for name, i in wanted.items()]), wanted)
+
+
 def start_chart_runs(spark: SparkSession, incoming: str, updates: str, checkpoint: str, available_now: bool = False,
                      state_partitions: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Follow every track's runs on every market's chart as files land in `incoming`.
@@ -32,17 +43,14 @@ def start_chart_runs(spark: SparkSession, incoming: str, updates: str, checkpoin
     Each batch writes all runs of the tracks that it changed to updates/batch_id=<n>; a batch that runs
     again after a failure replaces its own part.  Lines that do not parse or name no track,
     market field or day are left out.  state_partitions is as for profiles."""
-    fields = parse_lines(line_stream(spark, incoming, files_per_batch).select("value")).filter("ok").select(
-        F.get("fields", F.lit(0)).alias("track_id"), F.get("fields", F.lit(COUNTRY_FIELD)).alias("country"),
-        F.get("fields", F.lit(DATE_FIELD)).alias("snapshot_date"),
-    )
-    charted = counted_days(fields).groupBy("market", "track_id").agg(F.collect_set(F.unix_date("day")).alias("days"))
+    entries = chart_entries(line_stream(spark, incoming, files_per_batch))
+    charted = counted_days(entries).groupBy("market", "track_id").agg(F.collect_set(F.unix_date("day")).alias("days"))
 
     def write_runs(changed: DataFrame, batch_id: int) -> None:
         days = changed.select("market", "track_id", F.array_sort("days").alias("days"))
         days.select("market", "track_id", runs_of(F.col("days")).alias("runs")).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
-    with state_partitions_set(spark, state_partitions):
+    with state_settings(spark, state_partitions, DISK_STORE):
         writer = charted.writeStream.outputMode("update").foreachBatch(write_runs).option("checkpointLocation", checkpoint)
         return trigger(writer, available_now).start()
 

@@ -116,3 +116,12 @@ def test_runs_grow_join_and_close(spark, workdir):
     # A late line joins two runs, a later chart without the track closes its run, and the empty market counts.
     assert arrive("b.csv", [("t", "US", "03"), ("u", "US", "05"), ("t", "", "04"), ("t", "US", "04")]) == [
         ("", "t", 4, 4, 1, False), ("US", "t", 1, 4, 4, True), ("US", "u", 5, 5, 1, False)]
+
+
+def test_runs_are_kept_on_disk_and_settings_put_back(spark, incoming, workdir):
+    before = {name: spark.conf.get(name, None) for name in [*jobs.DISK_STORE, "spark.sql.shuffle.partitions"]}
+    query = chart_runs.start_chart_runs(spark, incoming, f"{workdir}/runs", f"{workdir}/checkpoint", available_now=True, state_partitions=2)
+    query.awaitTermination()
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert {name: spark.conf.get(name, None) for name in before} == before
