@@ -84,6 +84,25 @@ def test_positions_survive_a_replayed_batch(spark, incoming, workdir):
     assert [r["shard"] for r in shards] == [1, 1, 2, 2, 3, 3, 4, 4, 4, 4]
 
 
+def test_ledger_is_read_once_in_a_run(spark, incoming, workdir, monkeypatch):
+    landed, checkpoint = f"{workdir}/landed", f"{workdir}/checkpoint"
+    looks = []
+    found = jobs.path_exists
+    monkeypatch.setattr(jobs, "path_exists", lambda *args: looks.append(args) or found(*args))
+
+    def run():
+        jobs.start_sharded_landing(spark, incoming, landed, checkpoint, available_now=True, files_per_batch=1).awaitTermination()
+
+    export(incoming, "c.csv", ["DE"])
+    run()
+    assert len(looks) == 1
+    export(incoming, "d.csv", ["FR"])
+    forget_last_commit(checkpoint)
+    run()
+    assert len(looks) == 2
+    assert sorted(r["row_index"] for r in jobs.current_shards(spark, landed).collect()) == list(range(13))
+
+
 def test_damaged_ledger_stops_the_landing(spark, incoming, workdir):
     landed, checkpoint = f"{workdir}/landed", f"{workdir}/checkpoint"
     os.makedirs(f"{landed}/ledger")
