@@ -22,10 +22,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def raw_fields(line: Column) -> Column:
+    """The fields as they stand in the line, quotes kept.  Joined with commas they
+    give the line again exactly when it is one valid record.
+
+    A line without quotes needs no pattern: every comma ends a field."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
 def split_raw(line: Column) -> Column:
     """struct<raw: array<string>, ok: boolean>: the fields as they stand in
     the line (quotes kept), NULL when the line is not one valid record."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    raw = raw_fields(line)
     ok = F.concat_ws(",", raw) == line
     return F.struct(F.when(ok, raw).alias("raw"), ok.alias("ok"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chartwise.functions.numbers import parse_number
-from chartwise.functions.records import split_raw, split_record, unquote
+from chartwise.functions.records import raw_fields, split_record, unquote
 from chartwise.functions.text import drop_final_cr, trim_control
 from chartwise.operators.frames import freeze
 from chartwise.schema import COUNTRY_FIELD, DATE_FIELD, MEASURE_FIELDS, MEASURES, MIN_FIELDS
@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field(i: int):
-    return unquote(F.get(F.col("raw"), i))
+    return unquote(F.get(F.col("_raw"), i))
 
 
 def classify_lines(lines: DataFrame, header: str | None) -> DataFrame:
@@ -76,23 +76,19 @@ def classify_lines(lines: DataFrame, header: str | None) -> DataFrame:
     (these NULL unless the line is good).
 
     The line is split once and each measure parsed once; the reason and the
-    good-line columns are then cheap tests on those results."""
-    rec = split_raw(drop_final_cr(F.col("value")))
-    split = lines.select(*lines.columns, rec["raw"].alias("raw"), rec["ok"].alias("ok"))
+    good-line columns are then cheap tests on those results.  The text columns are
+    taken from the split fields last, so a caller that drops them does not pay for them."""
+    line = drop_final_cr(F.col("value"))
+    split = freeze(lines.select(*lines.columns, raw_fields(line).alias("_raw")), ["_raw"])
     values = split.select(
         *lines.columns,
-        "ok",
-        F.when(F.col("ok"), F.size("raw")).cast("int").alias("n_fields"),
+        "_raw",
+        (F.concat_ws(",", "_raw") == line).alias("ok"),
+        F.when(F.col("_raw").isNotNull(), F.size("_raw")).alias("n_fields"),
         header_matches(F.col("value"), header).alias("is_header"),
-        trim_control(_field(COUNTRY_FIELD)).alias("_country"),
-        trim_control(_field(DATE_FIELD)).alias("_snapshot_date"),
-        _field(0).alias("_track_id"),
-        _field(1).alias("_name"),
-        _field(2).alias("_artists"),
         *[parse_number(_field(MEASURE_FIELDS[m]), strip_quotes=True).alias(f"_{m}") for m in MEASURES],
     )
-    computed = [c for c in values.columns if c not in lines.columns]
-    values = freeze(values, computed)
+    values = freeze(values, ["ok", "n_fields", "is_header", *[f"_{m}" for m in MEASURES]])
     numbers_ok = reduce(lambda a, b: a & b, [F.col(f"_{m}").isNotNull() for m in MEASURES])
     reason = (
         F.when(F.col("is_header"), F.lit(None).cast("string"))
@@ -101,14 +97,18 @@ def classify_lines(lines: DataFrame, header: str | None) -> DataFrame:
         .when(~numbers_ok, F.lit("bad_number"))
     )
     good = ~F.col("is_header") & F.col("ok") & (F.col("n_fields") >= MIN_FIELDS) & numbers_ok
+    texts = {
+        "country": trim_control(_field(COUNTRY_FIELD)),
+        "snapshot_date": trim_control(_field(DATE_FIELD)),
+        "track_id": _field(0),
+        "name": _field(1),
+        "artists": _field(2),
+    }
     return values.select(
         *lines.columns,
         "is_header",
         reason.alias("reason"),
-        *[
-            F.when(good, F.col(f"_{c}")).alias(c)
-            for c in ("country", "snapshot_date", "track_id", "name", "artists")
-        ],
+        *[F.when(good, text).alias(c) for c, text in texts.items()],
         *[F.when(good, F.col(f"_{m}")).alias(m) for m in MEASURES],
     )
 

@@ -8,7 +8,10 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from chartwise.functions.records import split_record
+from chartwise.operators.lines import classify_lines, good_lines
 from chartwise.plans import exports, line_profiles
+from chartwise.schema import DEFAULT_HEADER
 from tests import brute
 from tests.conftest import assert_same_rows
 
@@ -136,3 +139,17 @@ def test_profile_per_shard(spark, request, which):
     expected = [(k[0], k[1], *m, len(groups[k])) for k, m in brute.means(groups).items()]
     got = [tuple(r) for r in exports.country_profile_per_shard(spark, d).collect()]
     assert_same_rows(got, expected)
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([("a",)], "value string")
+    totals = good_lines(classify_lines(lines, DEFAULT_HEADER)).groupBy("country").sum("tempo")
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_lines_with_and_without_quotes_split_alike(spark):
+    texts = ["", ",", ",,", "a", "a,", ",a", "a,b,,", " a , b ", "a\nb,c", "ü,\U0001f600", '"a,b",c', '"a""b",', 'a"b,c', '"a', '"a"b,c', None]
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = {r["value"]: r["fields"] for r in lines.select("value", split_record(lines["value"])["fields"].alias("fields")).collect()}
+    assert got == {t: None if t is None else brute.parse_line(t) for t in texts}
